@@ -165,3 +165,36 @@ def repeated_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .groupBy("producer", "feed")
         .agg(F.sum("repeats").cast("bigint").alias("n_repeat_lines"))
     )
+
+
+def file_corrupt_anomalies(per_file: DataFrame, z_threshold: float = 3.0, min_rows: int = 5, prior_rows: float = 30.0) -> DataFrame:
+    """Flag files whose corrupt share is abnormal for their producer.
+
+    ``per_file`` has file_id, producer, n_rows and n_corrupt. A producer's normal rate is learned
+    from its other files (leave-one-out, so a bad file does not raise its own baseline), smoothed
+    toward the overall rate with the weight of ``prior_rows`` rows so that a producer with little
+    history is not judged on a handful of rows. Under that rate a file's corrupt count is
+    binomial; ``z_score`` is its standardised excess. Files with at least ``min_rows`` rows and
+    ``|z| >= z_threshold`` are flagged 'high' or 'low'. Producer and overall totals are partial
+    aggregations joined back as one row per producer and one global row.
+    """
+    totals = per_file.groupBy("producer").agg(F.sum("n_rows").alias("_p_rows"), F.sum("n_corrupt").alias("_p_corrupt"))
+    overall = per_file.agg((F.sum("n_corrupt") / F.sum("n_rows")).alias("_p0"))
+    rest_rows = F.col("_p_rows") - F.col("n_rows")
+    rest_corrupt = F.col("_p_corrupt") - F.col("n_corrupt")
+    baseline = (rest_corrupt + F.lit(prior_rows) * F.col("_p0")) / (rest_rows + F.lit(prior_rows))
+    expected = F.col("n_rows") * F.col("baseline_rate")
+    spread = F.sqrt(F.col("n_rows") * F.col("baseline_rate") * (1 - F.col("baseline_rate")))
+    scored = (
+        per_file.join(totals, "producer")
+        .crossJoin(F.broadcast(overall))
+        .withColumn("baseline_rate", baseline)
+        .withColumn("expected_corrupt", expected)
+        .withColumn("z_score", F.when(spread > 0, (F.col("n_corrupt") - expected) / spread).otherwise(F.lit(0.0)))
+        .drop("_p_rows", "_p_corrupt", "_p0")
+    )
+    flag = (
+        F.when((F.col("n_rows") >= min_rows) & (F.col("z_score") >= z_threshold), F.lit("high"))
+        .when((F.col("n_rows") >= min_rows) & (F.col("z_score") <= -z_threshold), F.lit("low"))
+    )
+    return scored.withColumn("anomaly", flag).withColumn("is_anomaly", flag.isNotNull())

@@ -63,3 +63,13 @@ def producer_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFram
     parsed = parse_lines_by_feed(lines, schemas, keep=["producer", "feed"], keep_record=True)
     declared = {feed: schema.fieldNames() for feed, schema in schemas.items()}
     return quality.producer_scorecard(lines, parsed, declared)
+
+
+def file_corrupt_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed person-feed file with parsed rows: its corrupt share against its producer's
+    usual rate, a binomial z-score and whether that is abnormal ('high' or 'low')."""
+    per_file = corrupt_rate_by_file(spark, tables_dir).where("n_rows > 0")
+    return landing.file_corrupt_anomalies(per_file).select(
+        "file_id", "producer", "landed_at", "n_rows", "n_corrupt", "corrupt_rate",
+        "baseline_rate", "expected_corrupt", "z_score", "anomaly", "is_anomaly",
+    )

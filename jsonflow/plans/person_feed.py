@@ -127,3 +127,12 @@ def corrupt_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines broken down by outcome: valid, wrong_shape, malformed, skipped."""
     parsed = parsed_person_feed(spark, tables_dir, keep_record=True)
     return routing.count_by_class(parsed, feed_lines(spark, tables_dir, PERSON_FEED))
+
+
+def person_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records with a name clustered transitively into the people they describe."""
+    from jsonflow.operators.linkage import link_people
+    from jsonflow.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return link_people(valid_rows(spark, tables_dir))
