@@ -73,3 +73,50 @@ def file_corrupt_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_id", "producer", "landed_at", "n_rows", "n_corrupt", "corrupt_rate",
         "baseline_rate", "expected_corrupt", "z_score", "anomaly", "is_anomaly",
     )
+
+
+#: Landings more than an hour after writing ('late') or before it ('skewed'), in DuckDB SQL.
+LATE_FILES_SQL = """
+SELECT file_id, producer, written_at, landed_at,
+       epoch(landed_at) - epoch(written_at) AS lateness_seconds,
+       CASE WHEN epoch(landed_at) - epoch(written_at) > 3600 THEN 'late' ELSE 'skewed' END AS kind
+FROM landed_files
+WHERE written_at IS NOT NULL
+  AND (epoch(landed_at) - epoch(written_at) > 3600 OR epoch(landed_at) - epoch(written_at) < 0)
+"""
+
+#: Later landings of a path with their delay and whether their lines equal the original's.
+REDELIVERED_FILES_SQL = """
+WITH ranked AS (
+    SELECT file_id, path, landed_at,
+           row_number() OVER (PARTITION BY path ORDER BY landed_at, file_id) AS rn
+    FROM landed_files
+), originals AS (
+    SELECT path, file_id AS first_file_id, landed_at AS first_landed_at FROM ranked WHERE rn = 1
+), pairs AS (
+    SELECT r.file_id, r.path, o.first_file_id,
+           epoch(r.landed_at) - epoch(o.first_landed_at) AS delay_seconds
+    FROM ranked r JOIN originals o USING (path)
+    WHERE r.rn > 1
+), later_lines AS (
+    SELECT p.file_id, l.line_no, l.value FROM pairs p JOIN feed_lines l ON l.file_id = p.file_id
+), first_lines AS (
+    SELECT p.file_id, l.line_no, l.value FROM pairs p JOIN feed_lines l ON l.file_id = p.first_file_id
+), differing AS (
+    SELECT DISTINCT coalesce(a.file_id, b.file_id) AS file_id
+    FROM later_lines a FULL JOIN first_lines b ON a.file_id = b.file_id AND a.line_no = b.line_no
+    WHERE a.value IS DISTINCT FROM b.value
+)
+SELECT p.file_id, p.path, p.first_file_id, p.delay_seconds,
+       p.file_id NOT IN (SELECT file_id FROM differing) AS same_content
+FROM pairs p
+"""
+
+#: Non-blank line texts occurring two or more times, with occurrences, files and first line id.
+DUPLICATE_LINE_GROUPS_SQL = """
+SELECT value, count(*) AS n_lines, count(DISTINCT file_id) AS n_files, min(line_id) AS first_line_id
+FROM feed_lines
+WHERE NOT regexp_matches(value, '^[ \\t\\r\\n]*$')
+GROUP BY value
+HAVING count(*) >= 2
+"""
