@@ -38,6 +38,8 @@ def parquet_rewrite(df: DataFrame, source_path: str, target_path: str, partition
     A target inside the source, or containing it, is refused before anything is written. Each
     partition column is written as a directory copy (``<col>_partition``) while the column itself
     stays in the files, so values such as empty strings or digit strings read back unchanged.
+    Rows are rebalanced on the target partition columns first, so each target directory gets a
+    few well-sized files instead of one file per input split.
     """
     if paths_overlap(source_path, target_path):
         raise ValueError(f"target {target_path!r} overlaps source {source_path!r}")
@@ -46,6 +48,7 @@ def parquet_rewrite(df: DataFrame, source_path: str, target_path: str, partition
     for c in partition_by:
         out = out.withColumn(c + PARTITION_SUFFIX, F.col(c).cast("string"))
         part_cols.append(c + PARTITION_SUFFIX)
+    out = out.hint("rebalance", *part_cols) if part_cols else out.hint("rebalance")
     writer = out.write.mode("errorifexists")
     if part_cols:
         writer = writer.partitionBy(*part_cols)

@@ -13,6 +13,7 @@ original text exactly, while filters on dob still prune through the partition co
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,28 @@ def write_valid(
         staged.write.mode("overwrite").partitionBy(DOB_PARTITION).parquet(path)
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def grouped_listing(spark: SparkSession):
+    """List a many-partition table with a few directories per listing task.
+
+    The file index is built inside ``spark.read...parquet()``, with one listing task per
+    directory by default; a table partitioned by a date has tens of thousands of directories, so
+    the listing job is capped at a few tasks per core for the duration of the read call.
+    """
+    previous = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(max(8, 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, previous)
+
+
 def stored_schema(record_schema: T.StructType = PERSON_SCHEMA) -> T.StructType:
     return T.StructType(
         ROW_KEYS + list(record_schema.fields) + [T.StructField(DOB_PARTITION, T.StringType()), T.StructField(BATCH_ID, T.LongType())]
@@ -96,7 +119,8 @@ def read_valid(spark: SparkSession, path: str, record_schema: T.StructType = PER
     cols = [f.name for f in ROW_KEYS] + record_schema.fieldNames()
     if "://" not in path and not os.path.exists(path):
         return spark.createDataFrame([], T.StructType(ROW_KEYS + list(record_schema.fields)))
-    return spark.read.schema(stored_schema(record_schema)).parquet(path).select(*cols)
+    with grouped_listing(spark):
+        return spark.read.schema(stored_schema(record_schema)).parquet(path).select(*cols)
 
 
 QUARANTINE_SCHEMA = T.StructType(ROW_KEYS + [T.StructField(CORRUPT_COL, T.StringType()), T.StructField(BATCH_ID, T.LongType())])

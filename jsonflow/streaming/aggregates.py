@@ -121,10 +121,6 @@ def _exists(path: str) -> bool:
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _event_micros(series: pd.Series) -> pd.Series:
-    return pd.to_datetime(series, utc=True).astype("int64") // 1000
-
-
 def dedup_within_watermark(
     valid: DataFrame,
     changelog_path: str,
@@ -148,7 +144,12 @@ def dedup_within_watermark(
     within = within_hours * MICROS_PER_HOUR
     lateness = max_lateness_hours * MICROS_PER_HOUR
     carry = [c for c in valid.columns if c not in keys and c != "appointments"]
-    staged = valid.where(F.col(event_col).isNotNull()).withColumn("appointments_json", F.to_json("appointments")).drop("appointments")
+    staged = (
+        valid.where(F.col(event_col).isNotNull())
+        .withColumn("appointments_json", F.to_json("appointments"))
+        .withColumn("_event_us", F.unix_micros(F.col(event_col)))
+        .drop("appointments")
+    )
     in_fields = {f.name: f.dataType for f in staged.schema.fields}
     out_cols = list(keys) + carry + ["appointments_json"]
     out_schema = T.StructType([T.StructField(c, in_fields[c]) for c in out_cols])
@@ -160,7 +161,7 @@ def dedup_within_watermark(
             return
         kept = list(state.get[0]) if state.exists else []
         rows = pd.concat(list(pdfs), ignore_index=True).sort_values(list(order), kind="stable")
-        times = _event_micros(rows[event_col]).tolist()
+        times = rows["_event_us"].astype("int64").tolist()
         keep_mask = []
         for t in times:
             if any(abs(t - k) <= within for k in kept):
@@ -194,6 +195,9 @@ def dedup_within_watermark(
 FIRST_SEEN_SCHEMA = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("dob", T.StringType()), T.StructField("hour", T.TimestampType())]
 )
+_FIRST_SEEN_RAW = T.StructType(
+    [T.StructField("name", T.StringType()), T.StructField("dob", T.StringType()), T.StructField("hour_us", T.LongType())]
+)
 
 
 def first_appearances(
@@ -211,7 +215,7 @@ def first_appearances(
     the number of distinct keys, as the question requires.
     """
     state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
-    cols = list(keys) + list(order) + [time_col]
+    cols = list(keys) + list(order) + ["_time_us"]
 
     def first_seen(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -220,13 +224,33 @@ def first_appearances(
             return
         rows = pd.concat(list(pdfs), ignore_index=True).sort_values(list(order), kind="stable")
         state.update((True,))
-        first = rows.iloc[0]
-        micros = int(_event_micros(pd.Series([first[time_col]])).iloc[0])
-        hour = pd.Timestamp((micros // MICROS_PER_HOUR) * MICROS_PER_HOUR * 1000, tz="UTC")
-        yield pd.DataFrame({"name": [key[0]], "dob": [key[1]], "hour": [hour]})
+        micros = int(rows["_time_us"].iloc[0])
+        yield pd.DataFrame({"name": [key[0]], "dob": [key[1]], "hour_us": [(micros // MICROS_PER_HOUR) * MICROS_PER_HOUR]})
 
-    firsts = valid.select(*cols).groupBy(*keys).applyInPandasWithState(
-        first_seen, FIRST_SEEN_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout
+    timed = valid.withColumn("_time_us", F.unix_micros(F.col(time_col)))
+    firsts = (
+        timed.select(*cols)
+        .groupBy(*keys)
+        .applyInPandasWithState(first_seen, _FIRST_SEEN_RAW, state_schema, "append", GroupStateTimeout.NoTimeout)
+        .select("name", "dob", F.timestamp_micros("hour_us").alias("hour"))
     )
     writer = firsts.writeStream.outputMode("append").foreachBatch(lambda b, i: write_changelog(b, i, changelog_path))
     return start(writer, checkpoint, available_now)
+
+
+def stream_distinct_records(valid: DataFrame, changelog_path: str, checkpoint: str, columns: list[str], available_now: bool = True) -> StreamingQuery:
+    """Emit each distinct combination of ``columns`` once across the whole stream.
+
+    Streaming ``dropDuplicates`` keeps every combination seen in state; use
+    :func:`dedup_within_watermark` when an event time can bound it.
+    """
+    distinct = valid.select(*columns).dropDuplicates(columns)
+    writer = distinct.writeStream.outputMode("append").foreachBatch(lambda b, i: write_changelog(b, i, changelog_path))
+    return start(writer, checkpoint, available_now)
+
+
+def running_corrupt_count(parsed: DataFrame, changelog_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """The running number of corrupt records, re-emitted after each micro-batch."""
+    total = parsed.agg(F.count(F.col(CORRUPT_COL)).cast("bigint").alias("n_corrupt"))
+    writer = total.writeStream.outputMode("complete").foreachBatch(lambda b, i: write_changelog(b, i, changelog_path))
+    return start(writer, checkpoint, available_now)
