@@ -85,8 +85,8 @@ def windowed_route_counts(
             )
         landings = batch.where(F.col(event_col).isNotNull()).groupBy("file_id").agg(F.max(event_col).alias("t"))
         earlier = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
-        reference = F.greatest(F.max("t").over(earlier), F.lit(prior).cast("timestamp"))
-        late = F.unix_micros(F.col("t")) < F.unix_micros(reference) - F.lit(delay_micros)
+        latest_before = F.greatest(F.max("t").over(earlier), F.lit(prior).cast("timestamp"))
+        late = F.unix_micros(F.col("t")) < F.unix_micros(latest_before) - F.lit(delay_micros)
         on_time = landings.withColumn("_late", F.coalesce(late, F.lit(False))).where(~F.col("_late")).select("file_id")
         rows = parse_lines(batch.join(F.broadcast(on_time), "file_id"), schema, keep=[event_col])
         counts = rows.groupBy(F.window(event_col, window).alias("w")).agg(

@@ -1,4 +1,4 @@
-"""Landing-area jobs against their DuckDB reference SQL on the smallest tables."""
+"""Landing-area jobs against DuckDB SQL that states their expected rows, on the smallest tables."""
 
 import math
 
@@ -36,7 +36,7 @@ def _rows(rows):
         (landing_area.duplicate_line_groups, landing_area.DUPLICATE_LINE_GROUPS_SQL),
     ],
 )
-def test_matches_reference_sql(spark, small_tables, con, job, sql):
+def test_matches_expected_sql(spark, small_tables, con, job, sql):
     got = _rows(job(spark, small_tables).collect())
     want = _rows(con.execute(sql).fetchall())
     assert len(got) == len(want) and len(want) > 0
