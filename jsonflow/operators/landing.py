@@ -198,3 +198,32 @@ def file_corrupt_anomalies(per_file: DataFrame, z_threshold: float = 3.0, min_ro
         .when((F.col("n_rows") >= min_rows) & (F.col("z_score") <= -z_threshold), F.lit("low"))
     )
     return scored.withColumn("anomaly", flag).withColumn("is_anomaly", flag.isNotNull())
+
+
+def landing_delay_profile(landings: DataFrame, max_delay_seconds: float = 3600.0, accuracy: int = 10000) -> DataFrame:
+    """Per producer and feed: landings with a writing time, how many were late or clock-skewed,
+    and approximate p50/p90/p99 and the maximum of the landing delay in seconds.
+
+    The delay distribution is what a stream's watermark has to cover; quantile sketches merge
+    map-side, so a producer with most of the landings is summarised in every task first.
+    """
+    delay = seconds_between(F.col("landed_at"), F.col("written_at"))
+    q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+    return (
+        landings.where(F.col("written_at").isNotNull())
+        .groupBy("producer", "feed")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_landings"),
+            F.count(F.when(delay > F.lit(max_delay_seconds), 1)).cast("bigint").alias("n_late"),
+            F.count(F.when(delay < 0, 1)).cast("bigint").alias("n_skewed"),
+            q.alias("_q"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+        .select(
+            "producer", "feed", "n_landings", "n_late", "n_skewed",
+            F.col("_q")[0].alias("p50_delay_seconds"),
+            F.col("_q")[1].alias("p90_delay_seconds"),
+            F.col("_q")[2].alias("p99_delay_seconds"),
+            "max_delay_seconds",
+        )
+    )

@@ -120,3 +120,9 @@ WHERE NOT regexp_matches(value, '^[ \\t\\r\\n]*$')
 GROUP BY value
 HAVING count(*) >= 2
 """
+
+
+def landing_delay_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per producer and feed: landing delay quantiles and late and clock-skewed landings, to size
+    the watermarks of the streaming jobs per sender."""
+    return landing.landing_delay_profile(landed_files(spark, tables_dir))

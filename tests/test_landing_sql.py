@@ -43,3 +43,23 @@ def test_matches_expected_sql(spark, small_tables, con, job, sql):
     for a, b in zip(got, want):
         for x, y in zip(a, b):
             assert x == y or (isinstance(x, float) and math.isclose(x, y, abs_tol=1e-3))
+
+
+def test_landing_delay_profile(spark, small_tables, con):
+    got = {(r.producer, r.feed): r for r in landing_area.landing_delay_by_producer(spark, small_tables).collect()}
+    want = con.execute(
+        """
+        SELECT producer, feed, count(*), count(*) FILTER (WHERE d > 3600), count(*) FILTER (WHERE d < 0), max(d), list(d ORDER BY d)
+        FROM (SELECT producer, feed, epoch(landed_at) - epoch(written_at) AS d FROM landed_files WHERE written_at IS NOT NULL)
+        GROUP BY producer, feed
+        """
+    ).fetchall()
+    assert len(got) == len(want)
+    for producer, feed, n, late, skewed, top, delays in want:
+        r = got[(producer, feed)]
+        assert (r.n_landings, r.n_late, r.n_skewed) == (n, late, skewed)
+        assert math.isclose(r.max_delay_seconds, top, abs_tol=1e-3)
+        for q, v in ((0.5, r.p50_delay_seconds), (0.9, r.p90_delay_seconds), (0.99, r.p99_delay_seconds)):
+            rank = math.ceil(q * n)
+            lo, hi = delays[max(0, rank - 1 - max(1, n // 100))], delays[min(n - 1, rank - 1 + max(1, n // 100))]
+            assert lo - 1e-3 <= v <= hi + 1e-3
