@@ -57,3 +57,15 @@ def test_grouped_inference(spark):
     got = {(r.producer, r.field_path): r.inferred_type for r in rows}
     assert got == {("p", "a"): "string", ("q", "a"): "bigint"}
     assert spark.conf.get(si.VARIANT_DUPLICATE_KEYS, "false") in ("false", None)
+
+
+def test_producer_schema_history(spark, small_tables):
+    from pyspark.sql import Window
+
+    from jsonflow.plans import schemas
+
+    df = schemas.producer_schema_history(spark, small_tables)
+    assert df.columns == ["producer", "feed", "day", "n_fields", "schema_fingerprint", "changed"]
+    first = df.withColumn("_n", F.row_number().over(Window.partitionBy("producer", "feed").orderBy("day"))).where("_n = 1")
+    assert first.where("changed").count() == 0
+    assert df.where("n_fields <= 0").count() == 0
