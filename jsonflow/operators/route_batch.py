@@ -29,8 +29,10 @@ def route_batch(
     """Write one batch's routes; returns counts and the alert sent (if any)."""
     cached = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Materialise the parse at full parallelism; the partition cap applies to the writes only,
+        # since a coalesce before the first action would also narrow the parse itself.
+        counts = cached.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(CORRUPT_COL)).alias("c")).first()
         out = cached.coalesce(max_partitions) if max_partitions else cached
-        counts = out.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(CORRUPT_COL)).alias("c")).first()
         n_rows, n_corrupt = int(counts.n), int(counts.c)
         if valid_path is not None and n_rows > n_corrupt:
             store.write_valid(cached.where(F.col(CORRUPT_COL).isNull()), valid_path, batch_id, record_schema, max_partitions=max_partitions, n_rows=n_rows - n_corrupt, per_batch=per_batch)

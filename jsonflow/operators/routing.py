@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jsonflow.functions.records import is_blank, reads_as_object, record_texts
+from jsonflow.functions.records import reads_as_object, record_texts
 from jsonflow.functions.schemas import CORRUPT_COL
 
 

@@ -7,7 +7,8 @@ replaces exactly what that batch wrote before and nothing else.
 The valid table is partitioned by dob. Partition values cannot hold every string faithfully (an
 empty string and NULL share one directory, and Spark would infer numbers), so the directory
 value ``dob_partition`` is a copy and ``dob`` itself stays a data column: reads return the
-original text exactly, while filters on dob still prune through the partition copy.
+original text exactly. A reader that wants directory pruning filters on ``dob_partition`` as
+well (it equals dob for every dob of at most 64 characters).
 """
 
 from __future__ import annotations
