@@ -132,7 +132,5 @@ def corrupt_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def person_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records with a name clustered transitively into the people they describe."""
     from jsonflow.operators.linkage import link_people
-    from jsonflow.session import checkpoint_root
 
-    checkpoint_root(spark)
     return link_people(valid_rows(spark, tables_dir))

@@ -69,8 +69,8 @@ def write_valid(
     """Store a batch's valid rows (row keys and record fields) partitioned by dob.
 
     With ``per_batch`` (streaming) each dob directory holds one sub-directory per batch, replaced
-    as a unit when the batch is replayed. Without it (a one-shot rebuild) the table is rewritten
-    whole, partitioned by dob alone.
+    as a unit when the batch is replayed. Without it (a one-shot build) the table is written once,
+    partitioned by dob alone, into a path that must not exist yet.
     """
     cols = [f.name for f in ROW_KEYS] + record_schema.fieldNames()
     staged = _balanced(valid.select(*cols).withColumn(DOB_PARTITION, dob_partition_value(F.col(dob_col))), DOB_PARTITION, max_partitions, n_rows)
@@ -83,7 +83,7 @@ def write_valid(
             .parquet(path)
         )
     else:
-        staged.write.mode("overwrite").partitionBy(DOB_PARTITION).parquet(path)
+        staged.write.mode("errorifexists").partitionBy(DOB_PARTITION).parquet(path)
 
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

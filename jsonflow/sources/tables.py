@@ -27,10 +27,12 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing JSON is CPU-bound. A large input already scans as thousands of splits and is left
     alone; a table stored as one unsplittable row group would otherwise parse in one task.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API leave the scan as it is
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def feed_lines(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:

@@ -105,3 +105,16 @@ def test_first_appearances(spark, scratch):
     firsts = read_changelog(spark, out, aggregates.FIRST_SEEN_SCHEMA).collect()
     got = sorted(((r.name, r.dob, r.hour.hour) for r in firsts), key=repr)
     assert got == sorted([("a", "1", 5), (None, "1", 5), ("b", None, 6)], key=repr)
+
+
+def test_nonempty_batches_and_console(spark, scratch):
+    watched = os.path.join(scratch, "in")
+    land(watched, 1, 0, ['{"name":"a"}'], 1)
+    land(watched, 2, 0, ["   "], 2)  # a landing whose only line carries no record
+    land(watched, 3, 0, ['{"name":"b"}', "junk"], 3)
+    parsed = parse_lines(landing_stream(spark, watched, 1), PERSON_SCHEMA, keep=["line_id"])
+    seen = []
+    q = ingest.foreach_nonempty_batch(parsed, lambda b, i: seen.append((i, b.count())), os.path.join(scratch, "ck1"))
+    run_to_end(q, 600)
+    assert [n for _, n in seen] == [1, 2]
+    run_to_end(ingest.console_sink(filter_valid(parsed), os.path.join(scratch, "ck2"), num_rows=5, truncate=True), 600)
