@@ -78,11 +78,11 @@ def file_corrupt_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 #: Landings more than an hour after writing ('late') or before it ('skewed'), in DuckDB SQL.
 LATE_FILES_SQL = """
 SELECT file_id, producer, written_at, landed_at,
-       epoch(landed_at) - epoch(written_at) AS lateness_seconds,
-       CASE WHEN epoch(landed_at) - epoch(written_at) > 3600 THEN 'late' ELSE 'skewed' END AS kind
+       (epoch_us(landed_at) - epoch_us(written_at)) / 1e6 AS lateness_seconds,
+       CASE WHEN epoch_us(landed_at) - epoch_us(written_at) > 3600000000 THEN 'late' ELSE 'skewed' END AS kind
 FROM landed_files
 WHERE written_at IS NOT NULL
-  AND (epoch(landed_at) - epoch(written_at) > 3600 OR epoch(landed_at) - epoch(written_at) < 0)
+  AND (epoch_us(landed_at) - epoch_us(written_at) > 3600000000 OR epoch_us(landed_at) < epoch_us(written_at))
 """
 
 #: Later landings of a path with their delay and whether their lines equal the original's.
@@ -95,7 +95,7 @@ WITH ranked AS (
     SELECT path, file_id AS first_file_id, landed_at AS first_landed_at FROM ranked WHERE rn = 1
 ), pairs AS (
     SELECT r.file_id, r.path, o.first_file_id,
-           epoch(r.landed_at) - epoch(o.first_landed_at) AS delay_seconds
+           (epoch_us(r.landed_at) - epoch_us(o.first_landed_at)) / 1e6 AS delay_seconds
     FROM ranked r JOIN originals o USING (path)
     WHERE r.rn > 1
 ), later_lines AS (
