@@ -118,3 +118,33 @@ def test_nonempty_batches_and_console(spark, scratch):
     run_to_end(q, 600)
     assert [n for _, n in seen] == [1, 2]
     run_to_end(ingest.console_sink(filter_valid(parsed), os.path.join(scratch, "ck2"), num_rows=5, truncate=True), 600)
+
+
+def test_crash_after_writes_replays_without_duplicates(spark, scratch):
+    watched = os.path.join(scratch, "in")
+    valid, quarantine, ckpt = (os.path.join(scratch, n) for n in ("valid", "quarantine", "ckpt"))
+    land(watched, 1, 0, ['{"name":"a","dob":"1"}', "junk-1"], 1)
+    land(watched, 2, 0, ['{"name":"b","dob":"1"}', "junk-2", "junk-3"], 2)
+    land(watched, 3, 0, ['{"name":"c","dob":"2"}'], 3)
+    sent, failed = [], []
+
+    def flaky(summary):
+        if summary["batch_id"] == 1 and not failed:
+            failed.append(1)
+            raise ConnectionError("alert endpoint down")  # made up for the test: fails once, after the writes
+        sent.append(summary)
+
+    def run():
+        parsed = parse_lines(landing_stream(spark, watched, 1), PERSON_SCHEMA, keep=["line_id"])
+        run_to_end(ingest.route_records(parsed, valid, quarantine, ckpt, notify=flaky), 600)
+
+    try:
+        run()
+    except Exception:
+        pass
+    run()
+    stored = sorted(r.line_id for r in store.read_valid(spark, valid).collect())
+    held = sorted((r.line_id, r.batch_id) for r in store.read_quarantine(spark, quarantine).collect())
+    assert stored == [100, 200, 300]
+    assert held == [(101, 0), (201, 1), (202, 1)]
+    assert failed == [1] and [s["batch_id"] for s in sent] == [0, 1]
