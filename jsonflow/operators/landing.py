@@ -151,14 +151,17 @@ def repeated_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     same producer with a smaller line_id.
 
     Counted per (producer, text, feed) with a partial aggregation; the first occurrence of each
-    (producer, text) is then subtracted from the feed that holds it.
+    (producer, text) is then subtracted from the feed that holds it. Texts are grouped by their
+    SHA-256 digest and length, so the shuffle carries 40 bytes per line instead of lines of up to
+    tens of kilobytes; only counts leave this operator.
     """
     per_feed = (
         lines.where(~is_blank_text(F.col(value_col)))
-        .groupBy("producer", value_col, "feed")
+        .select("producer", "feed", "line_id", F.sha2(F.col(value_col), 256).alias("_digest"), F.length(value_col).alias("_len"))
+        .groupBy("producer", "_digest", "_len", "feed")
         .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_line_id"))
     )
-    w = Window.partitionBy("producer", value_col)
+    w = Window.partitionBy("producer", "_digest", "_len")
     return (
         per_feed.withColumn("_first", F.min("first_line_id").over(w))
         .withColumn("repeats", F.col("n") - F.when(F.col("first_line_id") == F.col("_first"), 1).otherwise(0))

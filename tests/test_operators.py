@@ -118,3 +118,32 @@ def test_line_length_quantiles(spark):
     got = {r.producer: r for r in profile.line_length_quantiles(lines).collect()}
     assert (got["p"].n_lines, got["p"].p50, got["p"].p90, got["p"].p99) == (100, 50, 90, 99)
     assert got["q"].p50 == 2
+
+
+def test_producer_scorecard(spark):
+    from jsonflow.functions.multi import parse_lines_by_feed
+    from jsonflow.functions.schemas import FEED_SCHEMAS
+    from jsonflow.operators.quality import producer_scorecard
+
+    rows = [
+        (1, "p", "person", '{"name":"a","dob":"1","email":"x"}'),
+        (2, "p", "person", '{"name":"a","dob":"1","email":"x"}'),
+        (3, "p", "person_flat", '{"name":"a","dob":"1","email":"x"}'),
+        (4, "p", "person", "junk"),
+        (5, "p", "person", " "),
+        (6, "p", "person", " "),
+        (7, "q", "person_flat", '{"name":"b","appointments":"x"}'),
+        (8, "q", "person_flat", '{"name":"b","appointments":"x"}'),
+        (9, "q", "person", '{"name":"c","appointments":"x"}'),
+    ]
+    lines = spark.createDataFrame(rows, "line_id long, producer string, feed string, value string")
+    parsed = parse_lines_by_feed(lines, FEED_SCHEMAS, keep=["producer", "feed"], keep_record=True)
+    declared = {feed: schema.fieldNames() for feed, schema in FEED_SCHEMAS.items()}
+    got = {(r.producer, r.feed): r for r in producer_scorecard(lines, parsed, declared).collect()}
+    p = got[("p", "person")]
+    assert (p.n_lines, p.n_rows, p.n_corrupt, p.n_incomplete, p.n_undeclared, p.n_repeat_lines) == (5, 3, 1, 0, 2, 1)
+    flat = got[("p", "person_flat")]
+    assert (flat.n_rows, flat.n_undeclared, flat.n_repeat_lines) == (1, 1, 1)
+    q = got[("q", "person_flat")]
+    assert (q.n_rows, q.n_corrupt, q.n_incomplete, q.n_undeclared, q.n_repeat_lines) == (2, 0, 2, 2, 1)
+    assert got[("q", "person")].n_corrupt == 1 and got[("q", "person")].corrupt_rate == 1.0
