@@ -56,3 +56,27 @@ def producer_scorecard(lines: DataFrame, parsed: DataFrame, declared_by_feed: di
         F.col("n_lines").cast("bigint").alias("n_lines"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_corrupt", "n_incomplete", "n_undeclared", "n_repeat_lines")],
     ).withColumn("corrupt_rate", F.when(F.col("n_rows") > 0, F.col("n_corrupt") / F.col("n_rows")))
+
+
+def key_spelling_suggestions(undeclared: DataFrame, declared: list[str], max_distance: int = 1) -> DataFrame:
+    """For undeclared keys (with ``n_rows`` and ``n_producers``), the declared field each most likely
+    means: the same name in another case ('case'), or a name at most ``max_distance`` edits away
+    ('spelling'). Keys matching no field are left out.
+
+    The declared names are a short literal list compared per key with built-in string functions,
+    so no join is needed and the work is one projection over the (already aggregated) keys.
+    """
+    names = F.array(*[F.lit(d) for d in declared])
+    key = F.col("key_name")
+    by_case = F.filter(names, lambda d: F.lower(d) == F.lower(key))
+    by_spelling = F.filter(names, lambda d: F.levenshtein(F.lower(d), F.lower(key)) <= max_distance)
+    return (
+        undeclared.select(
+            "key_name",
+            F.when(F.size(by_case) > 0, by_case[0]).otherwise(F.array_min(by_spelling)).alias("suggested_field"),
+            F.when(F.size(by_case) > 0, F.lit("case")).when(F.size(by_spelling) > 0, F.lit("spelling")).alias("match"),
+            "n_rows",
+            "n_producers",
+        )
+        .where(F.col("match").isNotNull())
+    )

@@ -126,3 +126,9 @@ def landing_delay_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per producer and feed: landing delay quantiles and late and clock-skewed landings, to size
     the watermarks of the streaming jobs per sender."""
     return landing.landing_delay_profile(landed_files(spark, tables_dir))
+
+
+def key_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undeclared person-feed keys that look like a declared field in another case or misspelt,
+    with the field they most likely mean, to propose mappings to producers."""
+    return quality.key_spelling_suggestions(undeclared_key_counts(spark, tables_dir), PERSON_FIELDS)

@@ -147,3 +147,14 @@ def test_producer_scorecard(spark):
     q = got[("q", "person_flat")]
     assert (q.n_rows, q.n_corrupt, q.n_incomplete, q.n_undeclared, q.n_repeat_lines) == (2, 0, 2, 2, 1)
     assert got[("q", "person")].n_corrupt == 1 and got[("q", "person")].corrupt_rate == 1.0
+
+
+def test_key_spelling_suggestions(spark):
+    from jsonflow.operators.quality import key_spelling_suggestions
+
+    keys = spark.createDataFrame(
+        [("nme", 5, 2), ("Name", 3, 1), ("CITY", 1, 1), ("email", 4, 2), ("appointment", 1, 1)],
+        "key_name string, n_rows long, n_producers long",
+    )
+    got = {r.key_name: (r.suggested_field, r.match) for r in key_spelling_suggestions(keys, PERSON_FIELDS).collect()}
+    assert got == {"nme": ("name", "spelling"), "Name": ("name", "case"), "CITY": ("city", "case"), "appointment": ("appointments", "spelling")}
