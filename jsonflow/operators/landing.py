@@ -178,23 +178,24 @@ def file_corrupt_anomalies(per_file: DataFrame, z_threshold: float = 3.0, min_ro
     toward the overall rate with the weight of ``prior_rows`` rows so that a producer with little
     history is not judged on a handful of rows. Under that rate a file's corrupt count is
     binomial; ``z_score`` is its standardised excess. Files with at least ``min_rows`` rows and
-    ``|z| >= z_threshold`` are flagged 'high' or 'low'. Producer and overall totals are partial
-    aggregations joined back as one row per producer and one global row.
+    ``|z| >= z_threshold`` are flagged 'high' or 'low'. Producer totals are a partial
+    aggregation joined back as one row per producer; the overall rate is one number computed by a
+    global aggregate.
     """
     totals = per_file.groupBy("producer").agg(F.sum("n_rows").alias("_p_rows"), F.sum("n_corrupt").alias("_p_corrupt"))
-    overall = per_file.agg((F.sum("n_corrupt") / F.sum("n_rows")).alias("_p0"))
+    overall = per_file.agg(F.sum("n_corrupt").alias("c"), F.sum("n_rows").alias("n")).first()
+    p0 = float(overall.c) / float(overall.n) if overall.n else 0.0
     rest_rows = F.col("_p_rows") - F.col("n_rows")
     rest_corrupt = F.col("_p_corrupt") - F.col("n_corrupt")
-    baseline = (rest_corrupt + F.lit(prior_rows) * F.col("_p0")) / (rest_rows + F.lit(prior_rows))
+    baseline = (rest_corrupt + F.lit(prior_rows * p0)) / (rest_rows + F.lit(prior_rows))
     expected = F.col("n_rows") * F.col("baseline_rate")
     spread = F.sqrt(F.col("n_rows") * F.col("baseline_rate") * (1 - F.col("baseline_rate")))
     scored = (
         per_file.join(totals, "producer")
-        .crossJoin(F.broadcast(overall))
         .withColumn("baseline_rate", baseline)
         .withColumn("expected_corrupt", expected)
         .withColumn("z_score", F.when(spread > 0, (F.col("n_corrupt") - expected) / spread).otherwise(F.lit(0.0)))
-        .drop("_p_rows", "_p_corrupt", "_p0")
+        .drop("_p_rows", "_p_corrupt")
     )
     flag = (
         F.when((F.col("n_rows") >= min_rows) & (F.col("z_score") >= z_threshold), F.lit("high"))

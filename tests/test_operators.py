@@ -158,3 +158,15 @@ def test_key_spelling_suggestions(spark):
     )
     got = {r.key_name: (r.suggested_field, r.match) for r in key_spelling_suggestions(keys, PERSON_FIELDS).collect()}
     assert got == {"nme": ("name", "spelling"), "Name": ("name", "case"), "CITY": ("city", "case"), "appointment": ("appointments", "spelling")}
+
+
+def test_file_corrupt_anomalies(spark):
+    from jsonflow.operators.landing import file_corrupt_anomalies
+
+    files = [(i, "p", 20, 1) for i in range(10)] + [(99, "p", 20, 12), (100, "q", 3, 3)]
+    per_file = spark.createDataFrame(files, "file_id long, producer string, n_rows long, n_corrupt long")
+    got = {r.file_id: r for r in file_corrupt_anomalies(per_file).collect()}
+    assert got[99].anomaly == "high" and got[99].z_score > 3
+    assert all(not got[i].is_anomaly for i in range(10))
+    assert not got[100].is_anomaly  # too few rows to judge
+    assert 0 < got[0].baseline_rate < 1
