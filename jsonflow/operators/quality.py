@@ -80,3 +80,35 @@ def key_spelling_suggestions(undeclared: DataFrame, declared: list[str], max_dis
         )
         .where(F.col("match").isNotNull())
     )
+
+
+def mapping_coverage(parsed: DataFrame, required: list[str], record_col: str = "record", max_distance: int = 1) -> DataFrame:
+    """Per producer: valid records missing a required field, and how many of them carry every
+    missing field under another key, in another case or at most ``max_distance`` edits away
+    (``Name``, ``nme``), with a non-NULL value.
+
+    Each record's own key/value map is searched with built-in higher-order functions, then the
+    per-producer counts are one partial aggregation.
+    """
+    kv = F.from_json(F.col(record_col), "map<string,string>")
+    valid = parsed.where(F.col(CORRUPT_COL).isNull())
+    missing_any = None
+    recoverable = None
+    for field in required:
+        absent = F.col(field).isNull()
+        alias_present = F.exists(
+            F.map_keys(kv),
+            lambda k: (k != F.lit(field)) & (F.levenshtein(F.lower(k), F.lit(field)) <= max_distance) & kv[k].isNotNull(),
+        )
+        fixed = ~absent | F.coalesce(alias_present, F.lit(False))
+        missing_any = absent if missing_any is None else (missing_any | absent)
+        recoverable = fixed if recoverable is None else (recoverable & fixed)
+    return (
+        valid.groupBy("producer")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_valid"),
+            F.count(F.when(missing_any, 1)).cast("bigint").alias("n_incomplete"),
+            F.count(F.when(missing_any & recoverable, 1)).cast("bigint").alias("n_recoverable"),
+        )
+        .withColumn("recoverable_share", F.when(F.col("n_incomplete") > 0, F.col("n_recoverable") / F.col("n_incomplete")))
+    )

@@ -132,3 +132,14 @@ def key_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undeclared person-feed keys that look like a declared field in another case or misspelt,
     with the field they most likely mean, to propose mappings to producers."""
     return quality.key_spelling_suggestions(undeclared_key_counts(spark, tables_dir), PERSON_FIELDS)
+
+
+def producer_mapping_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person-feed producer: incomplete valid records and the share that mapping its
+    wrong-case or misspelt keys onto the required fields would complete."""
+    from jsonflow.functions.schemas import required_fields
+    from jsonflow.sources.tables import declared_fields as declared_table
+
+    required = required_fields(declared_table(spark, tables_dir), PERSON_FEED)
+    parsed = parsed_person_feed(spark, tables_dir, keep=("producer",), keep_record=True)
+    return quality.mapping_coverage(parsed, required)

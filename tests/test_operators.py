@@ -170,3 +170,20 @@ def test_file_corrupt_anomalies(spark):
     assert all(not got[i].is_anomaly for i in range(10))
     assert not got[100].is_anomaly  # too few rows to judge
     assert 0 < got[0].baseline_rate < 1
+
+
+def test_mapping_coverage(spark):
+    from jsonflow.operators.quality import mapping_coverage
+
+    rows = [
+        (1, "p", '{"nme":"a","dob":"1"}'),
+        (2, "p", '{"Name":"a","DOB":"1"}'),
+        (3, "p", '{"Name":null,"dob":"1"}'),
+        (4, "p", '{"name":"a","dob":"1"}'),
+        (5, "p", '{"email":"a","dob":"1"}'),
+        (6, "q", "junk"),
+    ]
+    lines = spark.createDataFrame(rows, "line_id long, producer string, value string")
+    parsed = parse_lines(lines, PERSON_SCHEMA, keep=["producer"], keep_record=True)
+    got = {r.producer: (r.n_valid, r.n_incomplete, r.n_recoverable) for r in mapping_coverage(parsed, ["dob", "name"]).collect()}
+    assert got == {"p": (5, 4, 2)}
