@@ -67,7 +67,8 @@ def windowed_route_counts(
     the running maximum of the earlier ones and with the watermark carried from earlier batches.
     Each batch then stores only count increments per window and its new maximum, both keyed by
     batch id, so there is no per-window state to keep and a replayed batch replaces its own
-    entries; the carried maximum survives restarts in the same folder.
+    entries; the carried maximum survives restarts in the same folder and is kept in memory
+    between consecutive batches of one run, so a batch reads no earlier marks.
     """
     from pyspark.sql import Window
 
@@ -76,13 +77,24 @@ def windowed_route_counts(
     increments, marks = f"{out_path}/increments", f"{out_path}/watermarks"
     delay_micros = int(delay_hours * MICROS_PER_HOUR)
 
+    carried: dict[str, object] = {}
+
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            route_counts(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def route_counts(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = None
-        if _exists(marks):
-            prior = (
-                spark.read.parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("max_event").alias("m")).first().m
-            )
+        if carried.get("batch") == batch_id - 1:
+            prior = carried["max"]
+        else:
+            # first batch of this run, or a replay: recover the watermark from the stored marks
+            prior = None
+            if _exists(marks):
+                prior = spark.read.parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("max_event").alias("m")).first().m
         landings = batch.where(F.col(event_col).isNotNull()).groupBy("file_id").agg(F.max(event_col).alias("t"))
         earlier = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
         latest_before = F.greatest(F.max("t").over(earlier), F.lit(prior).cast("timestamp"))
@@ -96,6 +108,7 @@ def windowed_route_counts(
         write_changelog(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_valid", "n_corrupt"), batch_id, increments)
         mark = landings.agg(F.max("t").alias("max_event")).select(F.greatest("max_event", F.lit(prior).cast("timestamp")).alias("max_event"))
         write_changelog(mark, batch_id, marks)
+        carried.update(batch=batch_id, max=mark.first().max_event)
 
     return start(lines.writeStream.foreachBatch(each), checkpoint, available_now)
 
