@@ -93,3 +93,28 @@ def test_relayout_refuses_overlap_and_keeps_rows(spark, parsed, scratch):
     parquet_rewrite(src, valid, target, ["dob"])
     back = spark.read.schema(src.schema).parquet(target).select(*src.columns)
     assert sorted(map(tuple, back.select("line_id", "dob").collect())) == sorted(map(tuple, src.select("line_id", "dob").collect()))
+
+
+def test_json_lines_export_round_trip(spark, scratch):
+    from pyspark.sql import types as T
+
+    from jsonflow.sinks.export import json_lines_export
+    from jsonflow.sources.json_files import json_lines_scan
+
+    schema = T.StructType(store.ROW_KEYS + list(PERSON_SCHEMA.fields))
+    # Made-up values for the test, chosen to be hard to write and read back.
+    rows = [
+        (1, 0, '  Zoë "Q" \\ O\'Neil\t', None, "Ürümqi", "志伟", "", [{"name": "Vet"}, None, {"name": None}]),
+        (2, 3, None, "line\nbreak", None, None, None, None),
+        (3, 0, "plain", "job", "city", "st", "19700101", []),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    out = os.path.join(scratch, "export")
+    json_lines_export(df, out)
+    json_lines_export(df.limit(1), out)
+    back = json_lines_scan(spark, out, schema, elem_col="record_elem")
+    assert back.where("_corrupt_record is not null").count() == 0
+    got = sorted(map(repr, back.select(*schema.fieldNames()).collect()))
+    assert got == sorted(map(repr, df.collect() + df.limit(1).collect()))
+    text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in os.listdir(out) if f.endswith(".json"))
+    assert "null" not in text.replace('[{"name":"Vet"},null', "")
