@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jsonflow.functions.multi import parse_lines_by_feed
-from jsonflow.functions.schemas import FEED_SCHEMAS, PERSON_FIELDS, declared_schema
+from jsonflow.functions.schemas import FEED_SCHEMAS, PERSON_FIELDS, declared_schema, required_fields
 from jsonflow.operators import landing, profile, quality
 from jsonflow.plans.person_feed import PERSON_FEED, parsed_person_feed
 from jsonflow.sources.tables import declared_fields, feed_lines, landed_files
@@ -137,9 +137,6 @@ def key_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def producer_mapping_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person-feed producer: incomplete valid records and the share that mapping its
     wrong-case or misspelt keys onto the required fields would complete."""
-    from jsonflow.functions.schemas import required_fields
-    from jsonflow.sources.tables import declared_fields as declared_table
-
-    required = required_fields(declared_table(spark, tables_dir), PERSON_FEED)
+    required = required_fields(declared_fields(spark, tables_dir), PERSON_FEED)
     parsed = parsed_person_feed(spark, tables_dir, keep=("producer",), keep_record=True)
     return quality.mapping_coverage(parsed, required)
