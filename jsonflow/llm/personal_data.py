@@ -8,6 +8,8 @@ also depends on words such as "call" shortly before it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,19 +121,24 @@ def find_personal_data(texts: DataFrame) -> DataFrame:
     )
 
 
+def _shown(kind: str) -> Callable[[Column], Column]:
+    """What masking leaves of a (before, match) pair."""
+
+    def shown(part: Column) -> Column:
+        counts = F.coalesce(_confirmed(kind, part["match"], part["before"]), F.lit(False))
+        return F.concat(part["before"], F.when(counts, F.lit(f"[{kind.upper()}]")).otherwise(F.coalesce(part["match"], F.lit(""))))
+
+    return shown
+
+
 def mask_personal_data(texts: DataFrame) -> DataFrame:
     """``texts`` with each piece of personal data in ``text`` replaced by its kind in brackets, such as
     ``[EMAIL]``. All rows and other columns stay; null texts stay null."""
     columns, masked = texts.columns, texts.withColumn("_has_digit", F.col("text").rlike("[0-9]"))
     for kind in PATTERNS:
         name = f"_{kind}_parts"
-
-        def shown(part: Column, kind: str = kind) -> Column:
-            counts = F.coalesce(_confirmed(kind, part["match"], part["before"]), F.lit(False))
-            return F.concat(part["before"], F.when(counts, F.lit(f"[{kind.upper()}]")).otherwise(F.coalesce(part["match"], F.lit(""))))
-
         masked = masked.withColumn(name, _parts(kind, F.col("text"), F.col("_has_digit")))
-        masked = masked.withColumn("text", F.when(F.size(name) > 1, F.array_join(F.transform(name, shown), "")).otherwise(F.col("text"))).drop(name)
+        masked = masked.withColumn("text", F.when(F.size(name) > 1, F.array_join(F.transform(name, _shown(kind)), "")).otherwise(F.col("text"))).drop(name)
     return masked.select(*columns)
 
 
