@@ -60,10 +60,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(BATCH_JOBS))
     run.add_argument("tables_dir")
     run.add_argument("out_dir")
-    route = sub.add_parser("route", help="route a landing folder of raw-line files")
+    route = sub.add_parser("route", help="route a watched folder of JSON-lines files")
     route.add_argument("landing_dir")
     route.add_argument("out_dir")
     route.add_argument("--files-per-trigger", type=int, default=100)
+    route.add_argument("--parquet-lines", action="store_true", help="the folder holds Parquet files of raw lines instead")
     route.add_argument("--continuous", type=str, default=None, help="processing-time trigger, e.g. '1 minute'")
     sub.add_parser("list", help="list the batch jobs")
     args = parser.parse_args(argv)
@@ -78,11 +79,16 @@ def main(argv: list[str] | None = None) -> int:
     from jsonflow.functions.records import parse_lines
     from jsonflow.functions.schemas import PERSON_SCHEMA
     from jsonflow.sinks.alerts import table_notifier
+    from jsonflow.sinks.store import FILE_KEYS, ROW_KEYS
+    from jsonflow.sources.json_files import json_stream_scan
     from jsonflow.sources.landing import landing_stream
     from jsonflow.streaming.ingest import route_records
     from jsonflow.streaming.runner import run_to_end
 
-    parsed = parse_lines(landing_stream(spark, args.landing_dir, args.files_per_trigger), PERSON_SCHEMA, keep=["line_id"])
+    if args.parquet_lines:
+        parsed, keys = parse_lines(landing_stream(spark, args.landing_dir, args.files_per_trigger), PERSON_SCHEMA, keep=["line_id"]), ROW_KEYS
+    else:
+        parsed, keys = json_stream_scan(spark, args.landing_dir, PERSON_SCHEMA, args.files_per_trigger), FILE_KEYS
     out = args.out_dir
     query = route_records(
         parsed,
@@ -92,6 +98,7 @@ def main(argv: list[str] | None = None) -> int:
         notify=table_notifier(spark, os.path.join(out, "alerts")),
         available_now=args.continuous is None,
         processing_time=args.continuous,
+        keys=keys,
     )
     if args.continuous is None:
         run_to_end(query)

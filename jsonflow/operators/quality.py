@@ -82,9 +82,9 @@ def key_spelling_suggestions(undeclared: DataFrame, declared: list[str], max_dis
     )
 
 
-def mapping_coverage(parsed: DataFrame, required: list[str], record_col: str = "record", max_distance: int = 1) -> DataFrame:
+def mapping_coverage(parsed: DataFrame, required: list[str], declared: list[str], record_col: str = "record", max_distance: int = 1) -> DataFrame:
     """Per producer: valid records missing a required field, and how many of them carry every
-    missing field under another key, in another case or at most ``max_distance`` edits away
+    missing field under an undeclared key, in another case or at most ``max_distance`` edits away
     (``Name``, ``nme``), with a non-NULL value.
 
     Each record's own key/value map is searched with built-in higher-order functions, then the
@@ -98,7 +98,7 @@ def mapping_coverage(parsed: DataFrame, required: list[str], record_col: str = "
         absent = F.col(field).isNull()
         alias_present = F.exists(
             F.map_keys(kv),
-            lambda k: (k != F.lit(field)) & (F.levenshtein(F.lower(k), F.lit(field)) <= max_distance) & kv[k].isNotNull(),
+            lambda k: ~k.isin(declared) & (F.levenshtein(F.lower(k), F.lit(field)) <= max_distance) & kv[k].isNotNull(),
         )
         fixed = ~absent | F.coalesce(alias_present, F.lit(False))
         missing_any = absent if missing_any is None else (missing_any | absent)

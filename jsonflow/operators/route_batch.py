@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jsonflow.functions.schemas import CORRUPT_COL, PERSON_SCHEMA
 from jsonflow.sinks import alerts, store
@@ -25,6 +26,7 @@ def route_batch(
     record_schema=PERSON_SCHEMA,
     quarantine_format: str = "parquet",
     per_batch: bool = True,
+    keys: list[T.StructField] = store.ROW_KEYS,
 ) -> dict:
     """Write one batch's routes; returns counts and the alert sent (if any)."""
     cached = parsed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -35,7 +37,7 @@ def route_batch(
         out = cached.coalesce(max_partitions) if max_partitions else cached
         n_rows, n_corrupt = int(counts.n), int(counts.c)
         if valid_path is not None and n_rows > n_corrupt:
-            store.write_valid(cached.where(F.col(CORRUPT_COL).isNull()), valid_path, batch_id, record_schema, max_partitions=max_partitions, n_rows=n_rows - n_corrupt, per_batch=per_batch)
+            store.write_valid(cached.where(F.col(CORRUPT_COL).isNull()), valid_path, batch_id, record_schema, max_partitions=max_partitions, per_batch=per_batch, keys=keys)
         sent = None
         if n_corrupt > 0:
             corrupt = out.where(F.col(CORRUPT_COL).isNotNull())
@@ -43,7 +45,7 @@ def route_batch(
                 if quarantine_format == "json":
                     store.write_quarantine_json(corrupt, quarantine_path, batch_id)
                 else:
-                    store.write_quarantine(corrupt, quarantine_path, batch_id)
+                    store.write_quarantine(corrupt, quarantine_path, batch_id, keys=keys)
             if notify is not None:
                 sent = alerts.alert_corrupt(corrupt, batch_id, notify, n_corrupt=n_corrupt)
         return {"batch_id": batch_id, "n_rows": n_rows, "n_corrupt": n_corrupt, "alert": sent}

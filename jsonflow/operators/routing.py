@@ -75,11 +75,6 @@ def outcome_class(corrupt_col: str = CORRUPT_COL, record_col: str = "record") ->
     )
 
 
-def lines_without_records(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Lines that carry no record: blank lines and empty top-level arrays."""
-    return lines.where(F.size(record_texts(F.col(value_col))) == 0)
-
-
 def count_by_class(parsed_with_record: DataFrame, lines: DataFrame, corrupt_col: str = CORRUPT_COL, value_col: str = "value") -> DataFrame:
     """Counts of the four outcome classes; every class has a row, zero included.
 

@@ -3,8 +3,8 @@
 Inference is one distributed aggregation: every record that reads leniently as a JSON object is
 parsed into a VARIANT value (same leniency as the record parse: single quotes, trailing text and
 repeated keys, the last value winning), and ``schema_of_variant_agg`` merges the value schemas
-per group with map-side partial aggregation. Only the merged schema of each group, a few hundred
-bytes, reaches the driver, where it is mapped to the JSON-inference type rules:
+per group with map-side partial aggregation. The merged schemas then follow the JSON-inference type
+rules:
 
 - integers give bigint, other numbers double, true/false boolean, text string;
 - objects give structs (fields in name order), arrays an array of the merged element type, an
@@ -15,102 +15,103 @@ bytes, reaches the driver, where it is mapped to the JSON-inference type rules:
 
 from __future__ import annotations
 
+import sys
+
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonflow.functions.records import reads_as_object
+from jsonflow.session import checkpoint_root
+
+# The reader of merged schemas is sent to the Python workers by value; they need nothing of this package.
+register_pickle_by_value(sys.modules[__name__])
 
 VARIANT_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 INFERRED_SCHEMA = T.StructType([T.StructField("field_path", T.StringType()), T.StructField("inferred_type", T.StringType())])
 
 
-def _variant_schema_to_ddl(text: str) -> str:
-    """Rewrite a variant schema string (``OBJECT<a: BIGINT>``) as Spark DDL (``STRUCT<...>``),
-    leaving back-quoted field names untouched."""
-    out, i, quoted = [], 0, False
-    while i < len(text):
-        ch = text[i]
-        if ch == "`":
-            quoted = not quoted
-            out.append(ch)
-            i += 1
-        elif not quoted and text.startswith("OBJECT<", i):
-            out.append("STRUCT<")
-            i += len("OBJECT<")
-        else:
-            out.append(ch)
-            i += 1
-    return "".join(out)
-
-
-def _json_type(dt: T.DataType) -> T.DataType:
-    """Map a merged variant type to the JSON-inference type."""
-    if isinstance(dt, T.StructType):
-        return T.StructType(sorted((T.StructField(f.name, _json_type(f.dataType)) for f in dt.fields), key=lambda f: f.name))
-    if isinstance(dt, T.ArrayType):
-        return T.ArrayType(_json_type(dt.elementType))
-    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return T.LongType()
-    if isinstance(dt, T.DecimalType):
-        return T.LongType() if dt.scale == 0 else T.DoubleType()
-    if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return T.DoubleType()
-    if isinstance(dt, T.BooleanType):
-        return T.BooleanType()
-    return T.StringType()
-
-
-def flatten_type(dt: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
-    """(dotted path, lower-case DDL type) for every field of a struct, descending into structs and
-    arrays of structs."""
-    out: list[tuple[str, str]] = []
-    if isinstance(dt, T.StructType):
-        for f in dt.fields:
-            path = f"{prefix}{f.name}"
-            out.append((path, f.dataType.simpleString()))
-            inner = f.dataType
-            while isinstance(inner, T.ArrayType):
-                inner = inner.elementType
-            if isinstance(inner, T.StructType):
-                out.extend(flatten_type(inner, path + "."))
-    return out
-
-
-def merged_record_schemas(records: DataFrame, group_by: list[str], record_col: str = "record") -> list[tuple[tuple, T.StructType | None]]:
-    """Per group, the merged JSON-inference schema of its records that read as objects (None when
-    a group has no such record). Runs one aggregation job and returns one small schema per group."""
-    spark = records.sparkSession
-    objects = records.where(reads_as_object(F.col(record_col))).select(*group_by, F.from_json(F.col(record_col), "variant").alias("_v"))
+#: A whole number written with a fraction, such as 1.0, which a variant would take for an integer.
+WHOLE_DECIMAL = r"(?<=[:\[,\s])(-?[0-9]+)\.0+(?=[\s,}\]])"
+
+
+def _read_type(text: str, at: int) -> tuple[object, int]:
+    """The type that starts at ``at`` in a variant schema, as text, [element] or {field: type}, and
+    where it ends."""
+    if text.startswith("ARRAY<", at):
+        inner, at = _read_type(text, at + 6)
+        return [inner], at + 1
+    if text.startswith("OBJECT<", at):
+        fields, at = {}, at + 7
+        while text[at] != ">":
+            if text[at] == "`":
+                end = at + 1
+                while text[end] != "`" or text[end + 1] == "`":
+                    end += 2 if text[end] == "`" else 1
+                name, end = text[at + 1 : end].replace("``", "`"), end + 1
+            else:
+                end = text.index(":", at)
+                name = text[at:end]
+            fields[name], at = _read_type(text, end + 2)
+            at += 2 if text[at] == "," else 0
+        return fields, at + 1
+    end = at
+    while end < len(text) and text[end] not in ",>":
+        end = text.index(")", end) + 1 if text[end] == "(" else end + 1
+    return text[at:end], end
+
+
+def _json_type(found: object) -> str:
+    """The JSON-inference type of a merged variant type."""
+    if isinstance(found, dict):
+        return f"struct<{','.join(f'{name}:{_json_type(found[name])}' for name in sorted(found))}>"
+    if isinstance(found, list):
+        return f"array<{_json_type(found[0])}>"
+    if found in ("BIGINT", "BOOLEAN"):
+        return found.lower()
+    if found.startswith("DECIMAL"):
+        return "bigint" if found.endswith(",0)") else "double"
+    return "double" if found in ("DOUBLE", "FLOAT") else "string"
+
+
+def _field_paths(found: object, prefix: str = "") -> list[tuple[str, str]]:
+    """(dotted path, type) of every field, also inside structs and arrays of structs."""
+    while isinstance(found, list):
+        found = found[0]
+    paths = []
+    for name in sorted(found) if isinstance(found, dict) else ():
+        paths += [(prefix + name, _json_type(found[name])), *_field_paths(found[name], f"{prefix}{name}.")]
+    return paths
+
+
+def inferred_fields(records: DataFrame, group_by: list[str] | None = None, record_col: str = "record") -> DataFrame:
+    """One row per group and inferred field path with its type.
+
+    Groups may be many and their keys are the senders' choice, so merged schemas stay on the cluster:
+    they are stored in the shared checkpoint folder and turned into rows there.
+    """
+    spark, group_by = records.sparkSession, group_by or []
+    text = F.regexp_replace(F.col(record_col), WHOLE_DECIMAL, "$1.5")
+    objects = records.where(reads_as_object(F.col(record_col))).select(*group_by, F.from_json(text, "variant").alias("_v"))
     merged = objects.groupBy(*group_by).agg(F.expr("schema_of_variant_agg(_v)").alias("_schema"))
+    checkpoint_root(spark)
     previous = spark.conf.get(VARIANT_DUPLICATE_KEYS, None)
     spark.conf.set(VARIANT_DUPLICATE_KEYS, "true")
     try:
-        rows = merged.collect()
+        merged = merged.checkpoint()
     finally:
         if previous is None:
             spark.conf.unset(VARIANT_DUPLICATE_KEYS)
         else:
             spark.conf.set(VARIANT_DUPLICATE_KEYS, previous)
-    result = []
-    for r in rows:
-        key = tuple(r[c] for c in group_by)
-        text = r["_schema"]
-        dt = T.DataType.fromDDL(_variant_schema_to_ddl(text)) if text and text.startswith("OBJECT<") else None
-        result.append((key, _json_type(dt) if isinstance(dt, T.StructType) else None))
-    return result
+    return merged.select(*group_by, F.inline(_schema_rows("_schema")))
 
 
-def inferred_fields(records: DataFrame, group_by: list[str] | None = None, record_col: str = "record") -> DataFrame:
-    """One row per group and inferred field path with its type."""
-    spark = records.sparkSession
-    group_by = group_by or []
-    rows = []
-    for key, schema in merged_record_schemas(records, group_by, record_col):
-        for path, typ in flatten_type(schema) if schema is not None else []:
-            rows.append((*key, path, typ))
-    fields = [T.StructField(c, records.schema[c].dataType) for c in group_by] + list(INFERRED_SCHEMA.fields)
-    return spark.createDataFrame(rows, T.StructType(fields))
+@F.udf(returnType=T.ArrayType(INFERRED_SCHEMA), useArrow=False)
+def _schema_rows(schema: str | None) -> list[tuple[str, str]]:
+    """The field rows of a merged schema; there is one schema per group, so plain Python will do."""
+    return _field_paths(_read_type(schema, 0)[0]) if schema else []
 
 
 def declared_paths(declared_fields: DataFrame, schema_name: str | None = None) -> DataFrame:

@@ -139,4 +139,4 @@ def producer_mapping_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     wrong-case or misspelt keys onto the required fields would complete."""
     required = required_fields(declared_fields(spark, tables_dir), PERSON_FEED)
     parsed = parsed_person_feed(spark, tables_dir, keep=("producer",), keep_record=True)
-    return quality.mapping_coverage(parsed, required)
+    return quality.mapping_coverage(parsed, required, PERSON_FIELDS)

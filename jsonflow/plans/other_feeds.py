@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from jsonflow.functions.records import parse_lines, split_records
 from jsonflow.functions.schemas import CORRUPT_COL, FLAT_FIELDS, FLAT_SCHEMA
-from jsonflow.sources.tables import feed_lines, read_table, spread
+from jsonflow.sources.tables import feed_lines, read_table
 
 FLAT_FEED = "person_flat"
 
@@ -32,7 +32,7 @@ def flat_fields_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events table's props parsed against ``k BIGINT``; a quoted number, a fraction or an
     out-of-range integer is corrupt, and NULL or blank props give no row."""
-    events = spread(read_table(spark, tables_dir, "events"))
+    events = read_table(spark, tables_dir, "events")
     keep = ["event_id", "ts", "user_id", "event_type", "value"]
     parsed = parse_lines(events.withColumnRenamed("value", "event_value").withColumnRenamed("props", "props_text"),
                          EVENT_PROPS_SCHEMA, value_col="props_text",

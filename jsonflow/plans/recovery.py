@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonflow.functions.records import parse_records
 from jsonflow.operators.routing import filter_corrupt
-from jsonflow.functions.schemas import CORRUPT_COL
+from jsonflow.functions.schemas import CORRUPT_COL, PERSON_SCHEMA
+from jsonflow.plans.ingest import backfill
 from jsonflow.plans.person_feed import parsed_person_feed
 from jsonflow.session import new_work_dir
 from jsonflow.sinks import store
@@ -22,8 +22,10 @@ RELAXED_PERSON_SCHEMA = T.StructType(
     + [T.StructField("appointments_text", T.StringType())]
 )
 REPARSE_ERROR = "_reparse_error"
-#: The recovered store keeps the quarantined text too, so a recovered row can be traced back.
-RAW_TEXT_SCHEMA = T.StructType(list(RELAXED_PERSON_SCHEMA.fields) + [T.StructField("raw_line", T.StringType())])
+#: What a recovered row has in the valid store beside the declared fields: its appointments as text,
+#: and the quarantined text, so that it can be traced back. Both are NULL in all other rows.
+RECOVERED_FIELDS = [T.StructField("appointments_text", T.StringType()), T.StructField("raw_line", T.StringType())]
+STORED_SCHEMA = T.StructType(list(PERSON_SCHEMA.fields) + RECOVERED_FIELDS)
 
 
 def reparse(quarantined: DataFrame, raw_col: str = "_corrupt_record", keys: tuple[str, ...] = ("line_id", "elem")) -> DataFrame:
@@ -45,38 +47,33 @@ def reparse(quarantined: DataFrame, raw_col: str = "_corrupt_record", keys: tupl
     )
 
 
-def store_reparsed(reparsed: DataFrame, valid_path: str, quarantine_path: str, batch_id: int = 0) -> None:
-    """Append recovered rows to a valid store (partitioned by dob, relaxed schema) and keep the
-    still-corrupt rows in a quarantine; the reparse is computed once for both writes."""
-    cached = reparsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        recovered = cached.where(F.col("route") == "recovered")
-        store.write_valid(recovered, valid_path, batch_id, RAW_TEXT_SCHEMA, n_rows=None)
-        still = cached.where(F.col("route") == "corrupt").withColumnRenamed("raw_line", CORRUPT_COL)
-        store.write_quarantine(still, quarantine_path, batch_id)
-    finally:
-        cached.unpersist()
+def recovered_rows(spark: SparkSession, valid_path: str) -> DataFrame:
+    """The rows of a valid store that a recovery added."""
+    return store.read_valid(spark, valid_path, STORED_SCHEMA).where(F.col("raw_line").isNotNull())
 
 
-def read_reparsed(spark: SparkSession, valid_path: str, quarantine_path: str) -> DataFrame:
-    """Both outcomes of a stored reparse read back, one row per quarantined record."""
-    fields = RELAXED_PERSON_SCHEMA.fieldNames()
-    recovered = store.read_valid(spark, valid_path, RAW_TEXT_SCHEMA).select(
-        "line_id", "elem", F.lit("recovered").alias("route"), *fields, "raw_line"
-    )
-    still = store.read_quarantine(spark, quarantine_path).select(
-        "line_id", "elem", F.lit("corrupt").alias("route"), *[F.lit(None).cast("string").alias(f) for f in fields], F.col(CORRUPT_COL).alias("raw_line")
-    )
-    return recovered.unionByName(still)
+def append_recovered(reparsed: DataFrame, valid_path: str) -> None:
+    """Add recovered rows to a valid store. Rows that are there stay untouched, and recovered rows
+    that an earlier run added aren't added again."""
+    spark = reparsed.sparkSession
+    recovered = reparsed.where(F.col("route") == "recovered")
+    new = recovered.join(recovered_rows(spark, valid_path).select("line_id", "elem"), ["line_id", "elem"], "left_anti")
+    appointments = F.lit(None).cast(PERSON_SCHEMA["appointments"].dataType)
+    store.append_valid(new.withColumn("appointments", appointments), valid_path, STORED_SCHEMA)
 
 
 def reparse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corrupt person records re-routed under the relaxed schema: recovered rows are appended to a
-    valid store, still-corrupt rows stay in a quarantine, and both are read back."""
+    """Corrupt person records re-routed under the relaxed schema: recovered rows are appended to the
+    feed's valid store, still-corrupt rows stay in a quarantine, and both are read back."""
     out = new_work_dir(spark, "reparse")
+    valid_path, quarantine_path = os.path.join(out, "valid"), os.path.join(out, "still-corrupt")
+    backfill(spark, tables_dir, out)
     reparsed = reparse(filter_corrupt(parsed_person_feed(spark, tables_dir)))
-    valid_path, quarantine_path = os.path.join(out, "valid"), os.path.join(out, "quarantine")
-    store_reparsed(reparsed, valid_path, quarantine_path)
-    return read_reparsed(spark, valid_path, quarantine_path).select(
-        "line_id", "elem", "route", "name", "job", "city", "state", "dob", "appointments_text", "raw_line"
+    append_recovered(reparsed, valid_path)
+    store.write_quarantine(reparsed.where(F.col("route") == "corrupt").withColumnRenamed("raw_line", CORRUPT_COL), quarantine_path, 0)
+    fields = RELAXED_PERSON_SCHEMA.fieldNames()
+    recovered = recovered_rows(spark, valid_path).select("line_id", "elem", F.lit("recovered").alias("route"), *fields, "raw_line")
+    still = store.read_quarantine(spark, quarantine_path).select(
+        "line_id", "elem", F.lit("corrupt").alias("route"), *[F.lit(None).cast("string").alias(f) for f in fields], F.col(CORRUPT_COL).alias("raw_line")
     )
+    return recovered.unionByName(still)

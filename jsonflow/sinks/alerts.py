@@ -9,7 +9,6 @@ HTTP POST); its failures propagate, so a failed alert fails the batch and is ret
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonflow.functions.schemas import CORRUPT_COL
+from jsonflow.session import path_exists
 
 Notifier = Callable[[dict], None]
 ALERT_SCHEMA = T.StructType(
@@ -58,7 +58,7 @@ def table_notifier(spark: SparkSession, folder: str) -> Notifier:
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts stored by :func:`table_notifier`, one row per batch."""
-    if "://" not in folder and (not os.path.isdir(folder) or not os.listdir(folder)):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).json(f"{folder.rstrip('/')}/batch-*")
 

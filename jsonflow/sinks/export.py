@@ -1,4 +1,4 @@
-"""Exports: JSON-lines publication, Parquet relayout and console previews."""
+"""Exports: JSON-lines publication and Parquet relayout."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jsonflow.sinks.store import partition_value
+
 #: Suffix of the directory copies of partition columns (the data columns stay exact).
 PARTITION_SUFFIX = "_partition"
 
@@ -46,15 +48,10 @@ def parquet_rewrite(df: DataFrame, source_path: str, target_path: str, partition
     out = df
     part_cols = []
     for c in partition_by:
-        out = out.withColumn(c + PARTITION_SUFFIX, F.col(c).cast("string"))
+        out = out.withColumn(c + PARTITION_SUFFIX, partition_value(F.col(c).cast("string")))
         part_cols.append(c + PARTITION_SUFFIX)
     out = out.hint("rebalance", *part_cols) if part_cols else out.hint("rebalance")
     writer = out.write.mode("errorifexists")
     if part_cols:
         writer = writer.partitionBy(*part_cols)
     writer.parquet(target_path)
-
-
-def console_preview(df: DataFrame, num_rows: int = 20, truncate: bool = True) -> None:
-    """Print a table preview, as the console sink does for each micro-batch."""
-    df.show(num_rows, truncate=truncate)

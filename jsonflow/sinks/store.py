@@ -7,13 +7,12 @@ replaces exactly what that batch wrote before and nothing else.
 The valid table is partitioned by dob. Partition values cannot hold every string faithfully (an
 empty string and NULL share one directory, and Spark would infer numbers), so the directory
 value ``dob_partition`` is a copy and ``dob`` itself stays a data column: reads return the
-original text exactly. A reader that wants directory pruning filters on ``dob_partition`` as
-well (it equals dob for every dob of at most 64 characters).
+original text exactly. Readers of a few dobs pass them to :func:`read_valid`, which then opens only
+their directories.
 """
 
 from __future__ import annotations
 
-import os
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,39 +20,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonflow.functions.schemas import CORRUPT_COL, PERSON_SCHEMA
+from jsonflow.session import path_exists
 
 DOB_PARTITION = "dob_partition"
 BATCH_ID = "batch_id"
 ROW_KEYS = [T.StructField("line_id", T.LongType()), T.StructField("elem", T.IntegerType())]
-#: Longest dob text used verbatim as a directory name; longer text is stored under a digest.
-MAX_PARTITION_TEXT = 64
+#: What names a record read straight from text files: its file, its line and its place in the line.
+FILE_KEYS = [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("elem", T.IntegerType())]
+#: Directory names hold at most 255 bytes, and escaping can triple a value: longer values are
+#: stored under a digest.
+MAX_PARTITION_BYTES = 64
 
 
-def dob_partition_value(dob: F.Column) -> F.Column:
-    return F.when(F.length(dob) <= MAX_PARTITION_TEXT, dob).otherwise(F.concat(F.lit("sha256-"), F.sha2(dob, 256)))
+def partition_value(value: F.Column) -> F.Column:
+    """The directory value for a string of any length."""
+    return F.when(F.octet_length(value) <= MAX_PARTITION_BYTES, value).when(value.isNotNull(), F.concat(F.lit("sha256-"), F.sha2(value, 256)))
 
 
-#: Below this many rows a batch is hash-partitioned on the partition column across all task
-#: slots; above it the rebalance hint is used.
-SMALL_BATCH_ROWS = 1_000_000
+def _gathered(df: DataFrame, column: str, max_partitions: int | None, keys: list[T.StructField] = ROW_KEYS) -> DataFrame:
+    """Gather each partition value's rows into few tasks, so that it is written as few files.
 
-
-def _balanced(df: DataFrame, column: str, max_partitions: int | None, n_rows: int | None = None) -> DataFrame:
-    """Gather each partition value's rows into few tasks so it is written as few files.
-
-    A large batch uses the rebalance hint: adaptive execution splits a value holding a large
-    share of the rows (a placeholder dob, say) over several tasks and merges small values, so no
-    task holds a hot value whole. A small batch (known row count below ``SMALL_BATCH_ROWS``) is
-    hash-partitioned over all task slots instead, because there the cost is opening one file per
-    value and adaptive execution would merge everything into a single task. An optional cap then
-    merges neighbouring partitions without splitting any value further.
+    Rows are dealt into ranges of the value and the row key. A value with a large share of the rows
+    (a placeholder dob, say) spans several ranges, so no task holds it whole.
     """
-    if n_rows is not None and n_rows < SMALL_BATCH_ROWS:
-        slots = max_partitions or df.sparkSession.sparkContext.defaultParallelism
-        out = df.repartition(slots, column)
-    else:
-        out = df.hint("rebalance", column)
-    return out.coalesce(max_partitions) if max_partitions else out
+    partitions = max_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, column, *[f.name for f in keys])
 
 
 def write_valid(
@@ -63,8 +54,8 @@ def write_valid(
     record_schema: T.StructType = PERSON_SCHEMA,
     dob_col: str = "dob",
     max_partitions: int | None = None,
-    n_rows: int | None = None,
     per_batch: bool = True,
+    keys: list[T.StructField] = ROW_KEYS,
 ) -> None:
     """Store a batch's valid rows (row keys and record fields) partitioned by dob.
 
@@ -72,8 +63,8 @@ def write_valid(
     as a unit when the batch is replayed. Without it (a one-shot build) the table is written once,
     partitioned by dob alone, into a path that must not exist yet.
     """
-    cols = [f.name for f in ROW_KEYS] + record_schema.fieldNames()
-    staged = _balanced(valid.select(*cols).withColumn(DOB_PARTITION, dob_partition_value(F.col(dob_col))), DOB_PARTITION, max_partitions, n_rows)
+    cols = [f.name for f in keys] + record_schema.fieldNames()
+    staged = _gathered(valid.select(*cols).withColumn(DOB_PARTITION, partition_value(F.col(dob_col))), DOB_PARTITION, max_partitions, keys)
     if per_batch:
         (
             staged.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
@@ -86,6 +77,13 @@ def write_valid(
         staged.write.mode("errorifexists").partitionBy(DOB_PARTITION).parquet(path)
 
 
+def append_valid(rows: DataFrame, path: str, record_schema: T.StructType) -> None:
+    """Add rows to a table that :func:`write_valid` built at once (without batches), in new files."""
+    cols = [f.name for f in ROW_KEYS] + record_schema.fieldNames()
+    staged = rows.select(*cols).withColumn(DOB_PARTITION, partition_value(F.col("dob")))
+    _gathered(staged, DOB_PARTITION, None).write.mode("append").partitionBy(DOB_PARTITION).parquet(path)
+
+
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -108,29 +106,30 @@ def grouped_listing(spark: SparkSession):
             spark.conf.set(LISTING_PARALLELISM, previous)
 
 
-def stored_schema(record_schema: T.StructType = PERSON_SCHEMA) -> T.StructType:
+def stored_schema(record_schema: T.StructType = PERSON_SCHEMA, keys: list[T.StructField] = ROW_KEYS) -> T.StructType:
     return T.StructType(
-        ROW_KEYS + list(record_schema.fields) + [T.StructField(DOB_PARTITION, T.StringType()), T.StructField(BATCH_ID, T.LongType())]
+        keys + list(record_schema.fields) + [T.StructField(DOB_PARTITION, T.StringType()), T.StructField(BATCH_ID, T.LongType())]
     )
 
 
-def read_valid(spark: SparkSession, path: str, record_schema: T.StructType = PERSON_SCHEMA) -> DataFrame:
+def read_valid(spark: SparkSession, path: str, record_schema: T.StructType = PERSON_SCHEMA, dobs: list[str] | None = None, keys: list[T.StructField] = ROW_KEYS) -> DataFrame:
     """The stored valid table under the declared schema: row keys then record fields in declared
-    order, dob as the original string (NULL kept). An absent table reads as empty."""
-    cols = [f.name for f in ROW_KEYS] + record_schema.fieldNames()
-    if "://" not in path and not os.path.exists(path):
-        return spark.createDataFrame([], T.StructType(ROW_KEYS + list(record_schema.fields)))
+    order, dob as the original string (NULL kept). With ``dobs``, only those dates are read, from
+    their own directories. An absent table reads as empty."""
+    cols = [f.name for f in keys] + record_schema.fieldNames()
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], T.StructType(keys + list(record_schema.fields)))
     with grouped_listing(spark):
-        return spark.read.schema(stored_schema(record_schema)).parquet(path).select(*cols)
-
-
-QUARANTINE_SCHEMA = T.StructType(ROW_KEYS + [T.StructField(CORRUPT_COL, T.StringType()), T.StructField(BATCH_ID, T.LongType())])
+        rows = spark.read.schema(stored_schema(record_schema, keys)).parquet(path)
+    if dobs is not None:
+        rows = rows.where(F.col(DOB_PARTITION).isin([partition_value(F.lit(d)) for d in dobs]) & F.col("dob").isin(dobs))
+    return rows.select(*cols)
 
 
-def write_quarantine(corrupt: DataFrame, path: str, batch_id: int, corrupt_col: str = CORRUPT_COL) -> None:
+def write_quarantine(corrupt: DataFrame, path: str, batch_id: int, corrupt_col: str = CORRUPT_COL, keys: list[T.StructField] = ROW_KEYS) -> None:
     """Store a batch's corrupt rows (row keys and raw text) in Parquet partitioned by batch id."""
     (
-        corrupt.select("line_id", "elem", F.col(corrupt_col).alias(CORRUPT_COL))
+        corrupt.select(*[f.name for f in keys], F.col(corrupt_col).alias(CORRUPT_COL))
         .withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -139,10 +138,11 @@ def write_quarantine(corrupt: DataFrame, path: str, batch_id: int, corrupt_col:
     )
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    if "://" not in path and not os.path.exists(path):
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("line_id", "elem", BATCH_ID, CORRUPT_COL)
+def read_quarantine(spark: SparkSession, path: str, keys: list[T.StructField] = ROW_KEYS) -> DataFrame:
+    """The stored corrupt rows: row keys, batch id and raw text. An absent quarantine reads as empty."""
+    schema = T.StructType(keys + [T.StructField(CORRUPT_COL, T.StringType()), T.StructField(BATCH_ID, T.LongType())])
+    rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.select(*[f.name for f in keys], BATCH_ID, CORRUPT_COL)
 
 
 JSON_QUARANTINE_SCHEMA = T.StructType(ROW_KEYS + [T.StructField("raw_line", T.StringType()), T.StructField(BATCH_ID, T.LongType())])
@@ -165,7 +165,7 @@ def write_quarantine_json(corrupt: DataFrame, path: str, batch_id: int, corrupt_
 
 def read_quarantine_json(spark: SparkSession, path: str) -> DataFrame:
     """A JSON quarantine read back with the raw text intact."""
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], JSON_QUARANTINE_SCHEMA).select("line_id", "elem", BATCH_ID, "raw_line")
     return (
         spark.read.schema(JSON_QUARANTINE_SCHEMA)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jsonflow.functions.schemas import CORRUPT_COL
+from jsonflow.session import path_exists
 from jsonflow.streaming.runner import read_changelog, start, write_changelog
 
 RUNNING_TOTALS_SCHEMA = T.StructType(
@@ -93,7 +94,7 @@ def windowed_route_counts(
         else:
             # first batch of this run, or a replay: recover the watermark from the stored marks
             prior = None
-            if _exists(marks):
+            if path_exists(spark, marks):
                 prior = spark.read.parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("max_event").alias("m")).first().m
         landings = batch.where(F.col(event_col).isNotNull()).groupBy("file_id").agg(F.max(event_col).alias("t"))
         earlier = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +116,7 @@ def windowed_route_counts(
 
 def window_totals(spark, out_path: str) -> DataFrame:
     """Current counts per window: the sum of all stored increments."""
-    if not _exists(f"{out_path}/increments"):
+    if not path_exists(spark, f"{out_path}/increments"):
         return spark.createDataFrame([], WINDOW_COUNTS_SCHEMA)
     return (
         read_changelog(spark, f"{out_path}/increments", WINDOW_COUNTS_SCHEMA)
@@ -125,12 +126,6 @@ def window_totals(spark, out_path: str) -> DataFrame:
     )
 
 
-def _exists(path: str) -> bool:
-    import os
-
-    return "://" in path or os.path.exists(path)
-
-
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -142,20 +137,22 @@ def dedup_within_watermark(
     event_col: str = "written_at",
     order: tuple[str, ...] = ("file_id", "line_no", "elem"),
     within_hours: int = 24,
-    max_lateness_hours: int = 96,
+    landed_col: str = "landed_at",
+    longest_delay_hours: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep a row unless an earlier kept row with the same key has an event time at most
     ``within_hours`` before or after its own; rows are taken in ``order``.
 
-    State per key is the event times of its kept rows. The watermark trails the largest event
-    time by ``within_hours``; a kept time is dropped once it is more than ``max_lateness_hours``
-    behind the watermark, so state stays bounded while files up to that late are still judged
-    against every kept row they could match. Keys are hashed across tasks, and one key's rows of
-    one micro-batch are processed together, bounded by the batch size.
+    State per key is the event times of its kept rows. A file may land any time after it was written,
+    so a kept time can be dropped only where the feed promises a ``longest_delay_hours`` between
+    writing and landing. The watermark is then on the landing time, which rises from file to file,
+    so that no late file's rows are left out. Without such a promise every kept time stays in state.
+    Keys are hashed across tasks, and one key's rows of one micro-batch are processed together,
+    bounded by the batch size.
     """
     within = within_hours * MICROS_PER_HOUR
-    lateness = max_lateness_hours * MICROS_PER_HOUR
+    needed = None if longest_delay_hours is None else within + longest_delay_hours * MICROS_PER_HOUR
     carry = [c for c in valid.columns if c not in keys and c != "appointments"]
     staged = (
         valid.where(F.col(event_col).isNotNull())
@@ -182,22 +179,23 @@ def dedup_within_watermark(
             else:
                 keep_mask.append(True)
                 kept.append(t)
-        watermark = state.getCurrentWatermarkMs() * 1000
-        if watermark > 0:
-            kept = [k for k in kept if k >= watermark - lateness]
-        if kept:
+        if needed is None:
             state.update((kept,))
-            state.setTimeoutTimestamp(max(kept) // 1000 + lateness // 1000 + 1)
         else:
-            state.remove()
+            kept = [k for k in kept if k >= state.getCurrentWatermarkMs() * 1000 - needed]
+            if kept:
+                state.update((kept,))
+                state.setTimeoutTimestamp(max((max(kept) + needed) // 1000, state.getCurrentWatermarkMs()) + 1)
+            else:
+                state.remove()
         out = rows[keep_mask]
         if len(out):
             yield out[out_cols]
 
     deduped = (
-        staged.withWatermark(event_col, f"{within_hours} hours")
+        (staged if needed is None else staged.withWatermark(landed_col, "1 hour"))
         .groupBy(*keys)
-        .applyInPandasWithState(keep_rows, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(keep_rows, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout if needed is None else GroupStateTimeout.EventTimeTimeout)
         .withColumn("appointments", F.from_json("appointments_json", "array<struct<name:string>>"))
         .drop("appointments_json")
     )

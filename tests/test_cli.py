@@ -38,6 +38,16 @@ def test_route_command(spark, scratch):
         os.path.join(landing, "part-0.parquet"),
     )
     out = os.path.join(scratch, "routed")
-    assert cli.main(["route", os.path.dirname(landing), out]) == 0
+    assert cli.main(["route", "--parquet-lines", os.path.dirname(landing), out]) == 0
     assert [r.line_id for r in store.read_valid(spark, os.path.join(out, "valid")).collect()] == [1]
     assert [r.line_id for r in store.read_quarantine(spark, os.path.join(out, "quarantine")).collect()] == [2]
+
+
+def test_route_command_on_text_files(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "routed")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.json"), "w", encoding="utf-8") as file:
+        file.write('{"name":"a","dob":"1"}\njunk\n')  # made-up lines for the test
+    assert cli.main(["route", landing, out]) == 0
+    assert [(r.line_no, r.name) for r in store.read_valid(spark, os.path.join(out, "valid"), keys=store.FILE_KEYS).collect()] == [(1, "a")]
+    assert [r.line_no for r in store.read_quarantine(spark, os.path.join(out, "quarantine"), store.FILE_KEYS).collect()] == [2]

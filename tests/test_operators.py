@@ -182,8 +182,9 @@ def test_mapping_coverage(spark):
         (4, "p", '{"name":"a","dob":"1"}'),
         (5, "p", '{"email":"a","dob":"1"}'),
         (6, "q", "junk"),
+        (7, "r", '{"name":"a","job":"1"}'),  # job is a field of its own, not a misspelt dob
     ]
     lines = spark.createDataFrame(rows, "line_id long, producer string, value string")
     parsed = parse_lines(lines, PERSON_SCHEMA, keep=["producer"], keep_record=True)
-    got = {r.producer: (r.n_valid, r.n_incomplete, r.n_recoverable) for r in mapping_coverage(parsed, ["dob", "name"]).collect()}
-    assert got == {"p": (5, 4, 2)}
+    got = {r.producer: (r.n_valid, r.n_incomplete, r.n_recoverable) for r in mapping_coverage(parsed, ["dob", "name"], ["name", "job", "city", "state", "dob"]).collect()}
+    assert got == {"p": (5, 4, 2), "r": (1, 1, 0)}

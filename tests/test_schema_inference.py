@@ -59,13 +59,16 @@ def test_grouped_inference(spark):
     assert spark.conf.get(si.VARIANT_DUPLICATE_KEYS, "false") in ("false", None)
 
 
-def test_producer_schema_history(spark, small_tables):
-    from pyspark.sql import Window
+def test_whole_decimals_are_doubles(spark):
+    texts = ['{"a":1.0,"b":[100.0, 2.0],"c":1,"d":"1.0","e":{"f g":-3.00}}', '{"c":1.0}']
+    lines = spark.createDataFrame(enumerate(texts), "line_id long, value string")
+    got = {r.field_path: r.inferred_type for r in si.inferred_fields(split_records(lines)).collect()}
+    assert got == {"a": "double", "b": "array<double>", "c": "double", "d": "string", "e": "struct<f g:double>", "e.f g": "double"}
 
-    from jsonflow.plans import schemas
 
-    df = schemas.producer_schema_history(spark, small_tables)
-    assert df.columns == ["producer", "feed", "day", "n_fields", "schema_fingerprint", "changed"]
-    first = df.withColumn("_n", F.row_number().over(Window.partitionBy("producer", "feed").orderBy("day"))).where("_n = 1")
-    assert first.where("changed").count() == 0
-    assert df.where("n_fields <= 0").count() == 0
+def test_schema_changes_ignore_fields_that_pause(spark):
+    from jsonflow.plans.schemas import schema_changes
+
+    rows = [("p", 1, "a", "string"), ("p", 1, "b", "string"), ("p", 2, "a", "string"), ("p", 3, "a", "string"), ("p", 3, "b", "string"), ("p", 4, "a", "bigint"), ("p", 4, "c", "string")]
+    df = spark.createDataFrame(rows, "producer string, day int, field_path string, inferred_type string")
+    assert {r.day: (r.n_new_fields, r.changed) for r in schema_changes(df, ["producer"]).collect()} == {1: (0, False), 2: (0, False), 3: (0, False), 4: (2, True)}

@@ -118,3 +118,36 @@ def test_json_lines_export_round_trip(spark, scratch):
     assert got == sorted(map(repr, df.collect() + df.limit(1).collect()))
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in os.listdir(out) if f.endswith(".json"))
     assert "null" not in text.replace('[{"name":"Vet"},null', "")
+
+
+def test_long_partition_values_and_pruned_dates(spark, scratch):
+    long_dob = "\N{GRINNING FACE}" * 64
+    rows = [(1, 0, long_dob, "s" * 300), (2, 0, "19700101", "x"), (3, 0, None, None)]
+    people = spark.createDataFrame(rows, "line_id long, elem int, dob string, state string")
+    for missing in ("name", "job", "city"):
+        people = people.withColumn(missing, F.lit(None).cast("string"))
+    people = people.withColumn("appointments", F.lit(None).cast("array<struct<name:string>>"))
+    path = "file://" + os.path.join(scratch, "valid")
+    store.write_valid(people, path, 0, per_batch=False)
+    assert {r.dob for r in store.read_valid(spark, path).collect()} == {long_dob, "19700101", None}
+    some = store.read_valid(spark, path, dobs=["19700101", long_dob])
+    assert sorted(r.line_id for r in some.collect()) == [1, 2]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "dob_partition" in plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    target = os.path.join(scratch, "by_state")
+    parquet_rewrite(store.read_valid(spark, path), path, target, ["state"])
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_recovered_rows_join_the_rows_that_are_there(spark, parsed, scratch):
+    from jsonflow.plans import recovery
+
+    valid = os.path.join(scratch, "valid")
+    route_batch(parsed, 0, valid, None, per_batch=False)
+    before = {r.line_id for r in store.read_valid(spark, valid).collect()}
+    quarantined = spark.createDataFrame([(50, 0, '{"name":"Gi","dob":"19700101","appointments":"x"}'), (51, 0, "junk")], "line_id long, elem int, _corrupt_record string")
+    for _ in range(2):
+        recovery.append_recovered(recovery.reparse(quarantined), valid)
+    after = [r.line_id for r in store.read_valid(spark, valid).collect()]
+    assert sorted(after) == sorted(before | {50})
+    assert [(r.dob, r.appointments_text) for r in recovery.recovered_rows(spark, valid).collect()] == [("19700101", "x")]

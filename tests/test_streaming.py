@@ -69,7 +69,7 @@ def test_dedup_within_watermark_across_runs(spark, scratch):
     land(watched, 2, 30, [ann], 2)  # 30 h after the kept row: kept
 
     def run():
-        parsed = parse_lines(landing_stream(spark, watched, 1), PERSON_SCHEMA, keep=["line_id", "file_id", "line_no", "written_at"])
+        parsed = parse_lines(landing_stream(spark, watched, 1), PERSON_SCHEMA, keep=["line_id", "file_id", "line_no", "written_at", "landed_at"])
         run_to_end(aggregates.dedup_within_watermark(filter_valid(parsed).drop(CORRUPT_COL), out, ckpt), 600)
 
     run()
@@ -80,6 +80,31 @@ def test_dedup_within_watermark_across_runs(spark, scratch):
     assert kept == [100, 200, 400, 401]
 
 
+def test_dedup_keeps_new_people_from_very_late_files(spark, scratch):
+    for delay in (None, 96):
+        folder = os.path.join(scratch, str(delay))
+        watched, out, ckpt = (os.path.join(folder, n) for n in ("in", "out", "ckpt"))
+        ann, bo = '{"name":"Ann","dob":"1"}', '{"name":"Bo","dob":"1"}'
+        for order, (hours, lines) in enumerate([(60, [ann]), (70, [ann]), (10, [bo]), (90, [ann]), (12, [bo])], 1):
+            land(watched, order, hours, lines, order)
+        parsed = parse_lines(landing_stream(spark, watched, 1), PERSON_SCHEMA, keep=["line_id", "file_id", "line_no", "written_at", "landed_at"])
+        query = aggregates.dedup_within_watermark(filter_valid(parsed).drop(CORRUPT_COL), out, ckpt, longest_delay_hours=delay)
+        run_to_end(query, 600)
+        assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [100, 300, 400]
+
+
+def test_running_count_and_distinct_records_of_a_stream(spark, scratch):
+    watched = os.path.join(scratch, "in")
+    land(watched, 1, 0, ['{"name":"a"}', '{"name":"a"}', "junk"], 1)
+    land(watched, 2, 0, ["junk", '{"name":"a"}', '{"name":"b"}'], 2)
+    parsed = parse_lines(landing_stream(spark, watched, 1), PERSON_SCHEMA, keep=["line_id"])
+    counts, distinct = os.path.join(scratch, "counts"), os.path.join(scratch, "distinct")
+    run_to_end(aggregates.running_corrupt_count(parsed, counts, os.path.join(scratch, "c1")), 600)
+    assert sorted((r.batch_id, r.n_corrupt) for r in spark.read.parquet(counts).collect()) == [(0, 1), (1, 2)]
+    run_to_end(aggregates.stream_distinct_records(filter_valid(parsed), distinct, os.path.join(scratch, "c2"), ["name", "dob"]), 600)
+    assert sorted(r.name for r in spark.read.parquet(distinct).collect()) == ["a", "b"]
+
+
 def test_incremental_ingest_loads_each_file_once(spark, scratch):
     watched, table, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "valid"), os.path.join(scratch, "ckpt")
     land(watched, 1, 0, ['{"name":"a","dob":""}', "junk", '{"name":"b"}'], 1)
@@ -148,3 +173,35 @@ def test_crash_after_writes_replays_without_duplicates(spark, scratch):
     assert stored == [100, 200, 300]
     assert held == [(101, 0), (201, 1), (202, 1)]
     assert failed == [1] and [s["batch_id"] for s in sent] == [0, 1]
+
+
+def test_text_files_are_routed_once_across_restarts(spark, scratch):
+    from jsonflow.operators.sql import sql_over
+    from jsonflow.sources.json_files import json_stream_scan
+
+    watched = os.path.join(scratch, "in", "p")
+    valid, quarantine, ckpt = ("file://" + os.path.join(scratch, n) for n in ("valid", "quarantine", "ckpt"))
+    os.makedirs(watched)
+
+    def drop(name, text):
+        with open(os.path.join(watched, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+
+    def run():
+        parsed = json_stream_scan(spark, os.path.dirname(watched), PERSON_SCHEMA, files_per_trigger=1)
+        run_to_end(ingest.route_records(parsed, valid, quarantine, ckpt, keys=store.FILE_KEYS))
+        chosen = sql_over(parsed, "people", "SELECT name, line_no FROM people WHERE _corrupt_record IS NULL")
+        run_to_end(ingest.append_stream(chosen, os.path.join(scratch, "sql"), os.path.join(scratch, "ckpt-sql")))
+
+    drop("a.json", '{"name":"a"}\n\n{"name":"a"}\njunk\r\n')
+    drop("b.json", '[{"name":"b"},{"name":"c"}]')
+    drop("empty.json", "")
+    run()
+    drop("c.json", "\nmore junk\n\n")
+    run()
+    run()
+    rows = store.read_valid(spark, valid, keys=store.FILE_KEYS).collect()
+    assert sorted((os.path.basename(r.source_file), r.line_no, r.elem, r.name) for r in rows) == [("a.json", 1, 0, "a"), ("a.json", 3, 0, "a"), ("b.json", 1, 0, "b"), ("b.json", 1, 1, "c")]
+    held = store.read_quarantine(spark, quarantine, store.FILE_KEYS).collect()
+    assert sorted((os.path.basename(r.source_file), r.line_no, r._corrupt_record) for r in held) == [("a.json", 4, "junk\r"), ("c.json", 2, "more junk")]
+    assert sorted(map(tuple, spark.read.parquet(os.path.join(scratch, "sql")).collect())) == [("a", 1), ("a", 3), ("b", 1), ("c", 1)]
