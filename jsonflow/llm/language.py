@@ -20,7 +20,7 @@ from jsonflow.llm.ngrams import hashed_ngrams, inverse_document_frequency, term_
 from jsonflow.sources.tables import read_table
 
 UNKNOWN = "und"
-SIZE = 8192
+SIZE = 4096
 LETTER = re.compile(r"[^\W\d_]")
 #: Lower case for A-Z; other ASCII characters than letters count as spaces.
 FOLD = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -50,11 +50,13 @@ class LanguageModel:
     def __init__(self, examples: list[tuple[str, str]], centroids: int = 4, slack: float = 0.5):
         counts = term_counts([trigrams(text) for text, _ in examples], SIZE)
         self.idf = inverse_document_frequency(counts)
-        rows, langs = unit_rows(counts * self.idf), np.array([lang for _, lang in examples])
+        reach = self.reach(counts)
+        counts *= self.idf
+        rows, langs = unit_rows(counts), np.array([lang for _, lang in examples])
         found = {lang: cluster_centroids(rows[langs == lang], centroids) for lang in sorted(set(langs))}
         self.languages = np.repeat(list(found), [len(c) for c in found.values()])
         self.centres = np.vstack(list(found.values()))
-        self.least = slack * float(np.quantile((rows @ self.centres.T).max(1) / self.reach(counts), 0.001))
+        self.least = slack * float(np.quantile((rows @ self.centres.T).max(1) / reach, 0.001))
 
     @staticmethod
     def reach(counts: np.ndarray) -> np.ndarray:
@@ -72,7 +74,7 @@ class LanguageModel:
         return np.concatenate(names), np.concatenate(cosines).clip(0, 1), np.concatenate(near)
 
 
-def train_language_model(texts: DataFrame, sample: int = 3000) -> LanguageModel:
+def train_language_model(texts: DataFrame, sample: int = 2000) -> LanguageModel:
     """A model of the ``lang`` values of ``texts``, from about ``sample`` labelled rows.
 
     Rows with a null language or without a letter teach nothing. Fails if no row is left.

@@ -39,7 +39,8 @@ class QualityModel:
     def __init__(self, examples: list[tuple[str, int]], dimensions: int = 48, sharpness: float = 30.0):
         counts = term_counts([form_terms(text) for text, _ in examples], SIZE)
         self.idf, self.sharpness = inverse_document_frequency(counts), sharpness
-        rows = unit_rows(counts * self.idf)
+        counts *= self.idf
+        rows = unit_rows(counts)
         # The leading right singular vectors, by subspace iteration from a fixed start.
         basis = np.random.default_rng(0).standard_normal((SIZE, min(dimensions, len(rows)))).astype("float32")
         for _ in range(8):
