@@ -53,10 +53,17 @@ def record_texts(value: Column) -> Column:
     )
 
 
-def split_records(df: DataFrame, column: str = "value", record_col: str = "record", elem_col: str = "elem") -> DataFrame:
+def split_records(df: DataFrame, column: str = "value", record_col: str = "record", elem_col: str = "elem", keep_empty: bool = False) -> DataFrame:
     """One row per record: the input columns, ``elem`` (0-based index in a top-level array, else 0)
-    and the record text."""
-    return df.select("*", F.posexplode(record_texts(F.col(column))).alias(elem_col, record_col))
+    and the record text. With ``keep_empty``, a line without records gives one row with neither, so
+    that lines and records can be counted in one pass (see :func:`starts_line`)."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return df.select("*", explode(record_texts(F.col(column))).alias(elem_col, record_col))
+
+
+def starts_line(elem_col: str = "elem") -> Column:
+    """True for one row of each line, if lines without records were kept."""
+    return F.coalesce(F.col(elem_col), F.lit(0)) == 0
 
 
 def parse_records(
@@ -81,15 +88,16 @@ def parse_lines(
     corrupt_col: str = CORRUPT_COL,
     keep: list[str] | None = None,
     keep_record: bool = False,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Split raw lines into records and parse each one permissively.
 
     The output has the kept line columns (all but the raw value by default), ``elem``, the schema's
-    fields and the error column; with ``keep_record`` also the record text as ``record``. A narrow
-    per-row map: no shuffle, so it scales with the input and runs inside one stage with the scan.
+    fields and the error column; with ``keep_record`` also the record text as ``record``. With
+    ``keep_empty``, lines without records are kept as rows whose ``elem`` is NULL. A narrow per-row map: no shuffle, so it scales with the input and runs inside one stage with the scan.
     """
     keep = list(keep) if keep is not None else [c for c in lines.columns if c != value_col]
-    split = split_records(lines.select(*keep, value_col), column=value_col)
+    split = split_records(lines.select(*keep, value_col), column=value_col, keep_empty=keep_empty)
     out_keep = keep + ["elem"] + (["record"] if keep_record else [])
     return parse_records(split, schema, corrupt_col=corrupt_col, keep=out_keep)
 

@@ -1,6 +1,6 @@
 """Removing repeated records.
 
-Every operator here is a hash aggregation with a map-side partial step: each task first keeps
+Every operator here is an aggregation with a map-side partial step: each task first keeps
 one row per key, so a hot key (a placeholder person sent a million times) moves at most one row
 per task through the shuffle.
 """
@@ -18,7 +18,7 @@ def drop_duplicates(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     element by element in order.
 
     On a stream this keeps every key seen in state; use
-    :func:`jsonflow.streaming.dedup.dedup_within_watermark` to bound it by event time.
+    :func:`jsonflow.streaming.aggregates.dedup_within_watermark` to bound it by event time.
     """
     return df.dropDuplicates(keys) if keys else df.dropDuplicates()
 

@@ -146,30 +146,6 @@ def corrupt_rate_by_producer_day(landings: DataFrame, parsed: DataFrame) -> Data
     )
 
 
-def repeated_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Per (producer, feed): non-blank lines whose exact text already occurred in a line of the
-    same producer with a smaller line_id.
-
-    Counted per (producer, text, feed) with a partial aggregation; the first occurrence of each
-    (producer, text) is then subtracted from the feed that holds it. Texts are grouped by their
-    SHA-256 digest and length, so the shuffle carries 40 bytes per line instead of lines of up to
-    tens of kilobytes; only counts leave this operator.
-    """
-    per_feed = (
-        lines.where(~is_blank_text(F.col(value_col)))
-        .select("producer", "feed", "line_id", F.sha2(F.col(value_col), 256).alias("_digest"), F.length(value_col).alias("_len"))
-        .groupBy("producer", "_digest", "_len", "feed")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_line_id"))
-    )
-    w = Window.partitionBy("producer", "_digest", "_len")
-    return (
-        per_feed.withColumn("_first", F.min("first_line_id").over(w))
-        .withColumn("repeats", F.col("n") - F.when(F.col("first_line_id") == F.col("_first"), 1).otherwise(0))
-        .groupBy("producer", "feed")
-        .agg(F.sum("repeats").cast("bigint").alias("n_repeat_lines"))
-    )
-
-
 def file_corrupt_anomalies(per_file: DataFrame, z_threshold: float = 3.0, min_rows: int = 5, prior_rows: float = 30.0) -> DataFrame:
     """Flag files whose corrupt share is abnormal for their producer.
 
@@ -179,15 +155,14 @@ def file_corrupt_anomalies(per_file: DataFrame, z_threshold: float = 3.0, min_ro
     history is not judged on a handful of rows. Under that rate a file's corrupt count is
     binomial; ``z_score`` is its standardised excess. Files with at least ``min_rows`` rows and
     ``|z| >= z_threshold`` are flagged 'high' or 'low'. Producer totals are a partial
-    aggregation joined back as one row per producer; the overall rate is one number computed by a
-    global aggregate.
+    aggregation joined back as one row per producer; the overall rate is a scalar subquery over
+    them, in the same plan.
     """
     totals = per_file.groupBy("producer").agg(F.sum("n_rows").alias("_p_rows"), F.sum("n_corrupt").alias("_p_corrupt"))
-    overall = per_file.agg(F.sum("n_corrupt").alias("c"), F.sum("n_rows").alias("n")).first()
-    p0 = float(overall.c) / float(overall.n) if overall.n else 0.0
+    overall_rate = totals.agg(F.coalesce(F.try_divide(F.sum("_p_corrupt"), F.sum("_p_rows")), F.lit(0.0))).scalar()
     rest_rows = F.col("_p_rows") - F.col("n_rows")
     rest_corrupt = F.col("_p_corrupt") - F.col("n_corrupt")
-    baseline = (rest_corrupt + F.lit(prior_rows * p0)) / (rest_rows + F.lit(prior_rows))
+    baseline = (rest_corrupt + F.lit(prior_rows) * overall_rate) / (rest_rows + F.lit(prior_rows))
     expected = F.col("n_rows") * F.col("baseline_rate")
     spread = F.sqrt(F.col("n_rows") * F.col("baseline_rate") * (1 - F.col("baseline_rate")))
     scored = (

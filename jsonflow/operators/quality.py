@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from jsonflow.functions.records import record_keys
+from jsonflow.functions.multi import parse_lines_by_feed
+from jsonflow.functions.records import record_keys, starts_line
 from jsonflow.functions.schemas import CORRUPT_COL
-from jsonflow.operators.landing import repeated_lines
+from jsonflow.functions.text import is_blank_text
 
 
 def undeclared_keys(parsed: DataFrame, declared: list[str], record_col: str = "record") -> DataFrame:
@@ -26,36 +28,39 @@ def undeclared_keys(parsed: DataFrame, declared: list[str], record_col: str = "r
     )
 
 
-def producer_scorecard(lines: DataFrame, parsed: DataFrame, declared_by_feed: dict[str, list[str]], record_col: str = "record") -> DataFrame:
+def producer_scorecard(lines: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame:
     """One row per (producer, feed) with lines: line, row, corrupt, incomplete, undeclared-key and
     repeated-line counts and the corrupt rate.
 
-    Three aggregations, each reduced to one row per (producer, feed) (or per (producer, text) for
-    repeats) before the small results are joined.
+    ``schemas`` has the record schema of each feed. All counts come from one pass: rows are first
+    counted per distinct line text, which also tells which lines a producer sent before. Texts are
+    grouped by digest and length, so that long lines stay out of the shuffle, and every task counts
+    its own rows first, so that a text sent a million times moves as one row per task.
     """
-    keys = record_keys(F.col(record_col))
-    declared_for_row = None
-    for feed, names in declared_by_feed.items():
-        arr = F.array(*[F.lit(n) for n in names])
-        declared_for_row = F.when(F.col("feed") == feed, arr) if declared_for_row is None else declared_for_row.when(F.col("feed") == feed, arr)
-    has_undeclared = F.coalesce(F.exists(keys, lambda k: ~F.array_contains(declared_for_row, k)), F.lit(False))
-    valid = F.col(CORRUPT_COL).isNull()
-    incomplete = valid & (F.col("name").isNull() | F.col("dob").isNull())
-    rows = parsed.groupBy("producer", "feed").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.col(CORRUPT_COL)).alias("n_corrupt"),
+    text = F.when(~is_blank_text(F.col("value")), F.struct(F.sha2("value", 256), F.length("value")))
+    parsed = parse_lines_by_feed(lines.withColumn("text", text), schemas, keep=["producer", "feed", "line_id", "text"], keep_record=True, keep_empty=True)
+    declared = F.lit(None).cast("array<string>")
+    for feed, schema in schemas.items():
+        declared = F.when(F.col("feed") == feed, F.array(*[F.lit(n) for n in schema.fieldNames()])).otherwise(declared)
+    has_undeclared = F.exists(record_keys(F.col("record")), lambda k: ~F.array_contains(declared, k))
+    incomplete = F.col("elem").isNotNull() & F.col(CORRUPT_COL).isNull() & (F.col("name").isNull() | F.col("dob").isNull())
+    counts = ["n_lines", "n_rows", "n_corrupt", "n_incomplete", "n_undeclared"]
+    per_text = parsed.groupBy("producer", "text", "feed").agg(
+        F.count(F.when(starts_line(), 1)).alias("n_lines"),
+        F.count("elem").alias("n_rows"),
+        F.count(CORRUPT_COL).alias("n_corrupt"),
         F.count(F.when(incomplete, 1)).alias("n_incomplete"),
         F.count(F.when(has_undeclared, 1)).alias("n_undeclared"),
+        F.min("line_id").alias("first_line"),
+    )
+    first_of_all = F.min("first_line").over(Window.partitionBy("producer", "text"))
+    repeats = F.when(F.col("text").isNull(), 0).otherwise(F.col("n_lines") - (F.col("first_line") == first_of_all).cast("int"))
+    return (
+        per_text.withColumn("n_repeat_lines", repeats)
+        .groupBy("producer", "feed")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in [*counts, "n_repeat_lines"]])
+        .withColumn("corrupt_rate", F.when(F.col("n_rows") > 0, F.col("n_corrupt") / F.col("n_rows")))
     )
-    n_lines = lines.groupBy("producer", "feed").agg(F.count(F.lit(1)).alias("n_lines"))
-    repeats = repeated_lines(lines)
-    out = n_lines.join(rows, ["producer", "feed"], "left").join(repeats, ["producer", "feed"], "left")
-    return out.select(
-        "producer",
-        "feed",
-        F.col("n_lines").cast("bigint").alias("n_lines"),
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_corrupt", "n_incomplete", "n_undeclared", "n_repeat_lines")],
-    ).withColumn("corrupt_rate", F.when(F.col("n_rows") > 0, F.col("n_corrupt") / F.col("n_rows")))
 
 
 def key_spelling_suggestions(undeclared: DataFrame, declared: list[str], max_distance: int = 1) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jsonflow.functions.multi import parse_lines_by_feed
 from jsonflow.functions.schemas import FEED_SCHEMAS, PERSON_FIELDS, declared_schema, required_fields
 from jsonflow.operators import landing, profile, quality
 from jsonflow.plans.person_feed import PERSON_FEED, parsed_person_feed
@@ -59,10 +58,7 @@ def producer_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFram
     counts, each feed parsed with its own schema in one scan."""
     fields = declared_fields(spark, tables_dir)
     schemas = {feed: declared_schema(fields, feed) for feed in FEED_SCHEMAS}
-    lines = feed_lines(spark, tables_dir)
-    parsed = parse_lines_by_feed(lines, schemas, keep=["producer", "feed"], keep_record=True)
-    declared = {feed: schema.fieldNames() for feed, schema in schemas.items()}
-    return quality.producer_scorecard(lines, parsed, declared)
+    return quality.producer_scorecard(feed_lines(spark, tables_dir), schemas)
 
 
 def file_corrupt_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonflow.functions.records import parse_lines, parse_lines_strict
-from jsonflow.functions.schemas import CORRUPT_COL, PERSON_FIELDS, PERSON_SCHEMA, required_fields
-from jsonflow.operators import dedup, profile, routing
-from jsonflow.sources.tables import declared_fields, feed_lines
+from jsonflow.functions.multi import parse_lines_by_feed
+from jsonflow.functions.schemas import CORRUPT_COL, FEED_SCHEMAS, PERSON_FIELDS, PERSON_SCHEMA, declared_schema, required_fields
+from jsonflow.operators import dedup, people, profile, routing
+from jsonflow.sources.tables import declared_fields, feed_lines, first_landings, landed_files
 
 PERSON_FEED = "person"
 ROW_KEYS = ["line_id", "elem"]
@@ -56,8 +57,9 @@ def count_corrupt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coalesce_person_batches(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
-    """The parsed records in at most ``n`` partitions, merged without a shuffle."""
-    return routing.coalesce_partitions(parse_person_lines(spark, tables_dir), n)
+    """The parsed records in ``n`` partitions. Rows are parsed at full width and moved afterwards, as
+    merging partitions without a shuffle would also parse in ``n`` tasks."""
+    return parse_person_lines(spark, tables_dir).repartition(n)
 
 
 def parse_person_failfast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +131,16 @@ def corrupt_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.count_by_class(parsed, feed_lines(spark, tables_dir, PERSON_FEED))
 
 
+def person_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which job, city and state were known of each person in either feed, from when until when."""
+    fields = declared_fields(spark, tables_dir)
+    schemas = {feed: declared_schema(fields, feed) for feed in FEED_SCHEMAS}
+    landings = first_landings(landed_files(spark, tables_dir)).select("file_id", "landed_at")
+    lines = feed_lines(spark, tables_dir).join(landings, "file_id")
+    parsed = parse_lines_by_feed(lines, schemas, keep=["landed_at", "file_id", "line_no"])
+    return people.change_history(people.people_named(routing.filter_valid(parsed)))
+
+
 def person_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records with a name clustered transitively into the people they describe."""
     from jsonflow.operators.linkage import link_people

@@ -121,7 +121,6 @@ def test_line_length_quantiles(spark):
 
 
 def test_producer_scorecard(spark):
-    from jsonflow.functions.multi import parse_lines_by_feed
     from jsonflow.functions.schemas import FEED_SCHEMAS
     from jsonflow.operators.quality import producer_scorecard
 
@@ -137,9 +136,7 @@ def test_producer_scorecard(spark):
         (9, "q", "person", '{"name":"c","appointments":"x"}'),
     ]
     lines = spark.createDataFrame(rows, "line_id long, producer string, feed string, value string")
-    parsed = parse_lines_by_feed(lines, FEED_SCHEMAS, keep=["producer", "feed"], keep_record=True)
-    declared = {feed: schema.fieldNames() for feed, schema in FEED_SCHEMAS.items()}
-    got = {(r.producer, r.feed): r for r in producer_scorecard(lines, parsed, declared).collect()}
+    got = {(r.producer, r.feed): r for r in producer_scorecard(lines, FEED_SCHEMAS).collect()}
     p = got[("p", "person")]
     assert (p.n_lines, p.n_rows, p.n_corrupt, p.n_incomplete, p.n_undeclared, p.n_repeat_lines) == (5, 3, 1, 0, 2, 1)
     flat = got[("p", "person_flat")]
