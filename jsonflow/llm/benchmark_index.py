@@ -13,10 +13,12 @@ indexed.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ from jsonflow.sources.tables import read_table
 
 WINDOW = 10
 #: Benchmarks are small and sent to every worker; larger ones are to be searched in parts.
-MOST_BENCHMARK_CHARACTERS = 200_000_000
+#: At this size their phrases take a few hundred megabytes.
+MOST_BENCHMARK_CHARACTERS = 20_000_000
 #: Letters and digits, and all characters outside ASCII, make words; A-Z count as a-z.
 FOLD = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 SAMPLE = 8
@@ -75,13 +78,21 @@ class FMIndex:
         return stop - start
 
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of suffixes that start with each phrase, a row of symbols."""
-        low, high = np.zeros(len(phrases), "int64"), np.full(len(phrases), len(self.before))
-        known = (phrases < len(self.first) - 1).all(1)
-        phrases = np.where(known[:, None], phrases, 0)
-        for symbol in phrases.T[::-1]:
+        """The range of suffixes that start with each phrase, a row of symbols. A phrase is left as soon
+        as no suffix starts with the words matched so far."""
+        found = np.zeros((2, len(phrases)), "int64")
+        left, low, high = np.arange(len(phrases)), found[0], found[1] + len(self.before)
+        occurs = np.diff(self.first) > 0
+        for column in phrases.T[::-1]:
+            symbol = column[left]
+            known = symbol < len(occurs)
+            known[known] = occurs[symbol[known]]
+            left, symbol, low, high = left[known], symbol[known], low[known], high[known]
             low, high = (self.first[symbol] + self.rank(symbol, at) for at in (low, high))
-        return low, np.where(known, high, low)
+            some = high > low
+            left, low, high = left[some], low[some], high[some]
+        found[:, left] = low, high
+        return found[0], found[1]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """The positions of suffixes: step back to a sampled one and count the steps."""
@@ -101,13 +112,19 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[object, str | None]]):
         self.symbols: dict[bytes, int] = {}
-        phrases: dict[int, dict[tuple, set]] = {}
-        for item, text in items:
-            numbers = [self.symbols.setdefault(w, len(self.symbols) + 1) for w in words_of(text)]
-            length = min(WINDOW, len(numbers))
-            for at in range(len(numbers) - length + 1) if numbers else ():
-                phrases.setdefault(length, {}).setdefault(tuple(numbers[at : at + length]), set()).add(str(item))
-        self.phrases = {length: (np.array(list(found), "int64"), list(found.values())) for length, found in phrases.items()}
+        self.items = [str(item) for item, _ in items]
+        windows: dict[int, list] = defaultdict(list)
+        for k, (_, text) in enumerate(items):
+            numbers = np.array([self.symbols.setdefault(w, len(self.symbols) + 1) for w in words_of(text)], "int32")
+            if len(numbers):
+                own = sliding_window_view(numbers, min(WINDOW, len(numbers)))
+                windows[own.shape[1]].append((own, np.full(len(own), k)))
+        # By length: the distinct phrases, and for each the range of its items in a list.
+        self.phrases = {}
+        for length, found in windows.items():
+            phrases, which = np.unique(np.concatenate([w for w, _ in found]), axis=0, return_inverse=True)
+            which, owners = np.unique(np.stack([which.ravel(), np.concatenate([k for _, k in found])]), axis=1)
+            self.phrases[length] = phrases, np.searchsorted(which, np.arange(len(phrases) + 1)), owners
 
     def search(self, texts: list[str | None]) -> list[tuple[int, np.ndarray, set]]:
         """For each text its number of words, the merged spans [start, end) of words inside phrases,
@@ -129,7 +146,7 @@ class Benchmark:
         origin = np.arange(int((lengths + 1).sum())) + np.repeat(first - offsets, lengths + 1)
         index = FMIndex(shard[origin])
         places, ends = [], []
-        for length, (phrases, items) in self.phrases.items():
+        for length, (phrases, first_owner, owners) in self.phrases.items():
             low, high = index.search(phrases)
             counts = high - low
             which = np.repeat(np.arange(len(phrases)), counts)
@@ -137,7 +154,7 @@ class Benchmark:
             at = origin[index.locate(rows)]
             text = np.searchsorted(starts, at, side="right") - 1
             for t, phrase in {*zip(text.tolist(), which.tolist())}:
-                result[t][2].update(items[phrase])
+                result[t][2].update(self.items[k] for k in owners[first_owner[phrase] : first_owner[phrase + 1]])
             places.append(at)
             ends.append(at + length)
         place, end = np.concatenate(places), np.concatenate(ends)
