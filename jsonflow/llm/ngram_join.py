@@ -14,7 +14,9 @@ back where the lengths that remain can't reach the similarity, or where all sets
 with it. Copies are therefore never expanded into pairs.
 
 Documents with equal sets are one node throughout. A group that is too large for one task is dealt
-into blocks, and every two blocks are joined in a task of their own.
+into blocks. Each block is first joined with the first one, which mostly links the whole group. Two sets
+that are linked by then need no comparison, so only the sets outside the group's largest component
+are joined with all blocks. The work for a group of near copies thus grows with its size, not its square.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonflow.llm.common import documents, map_batches, stored
@@ -161,6 +163,33 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([lead(i) for i in range(len(sets))])
 
 
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(shingles / GROUP_SHINGLES).cast("int")
+
+
+def _with_first_block(members: DataFrame) -> DataFrame:
+    """Tasks that join each block of a group with its first block, or the only block with itself."""
+    last = F.col("blocks") - 1
+    others = F.when(F.col("own") == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array("own"))
+    return members.select(F.col("node").alias("doc_id"), "group", F.lit(0).alias("block"), F.explode(others).alias("with_block"))
+
+
+def _with_unsettled_sets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Tasks that join every block of a group with the sets outside the group's largest component."""
+    named = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = stored(named, "named-sets")
+    sizes = named.groupBy("group", "component").agg(F.sum("size").alias("size"))
+    largest = sizes.groupBy("group").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("total"))
+    rest = largest.select("group", F.col("largest.component").alias("settled"), _blocks(F.col("total") - F.col("largest.size")).alias("parts"))
+    named = named.join(stored(rest.where("parts > 0"), "unsettled-groups"), "group")
+    every = named.select(F.col("node").alias("doc_id"), "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("block"), F.col("own").alias("with_block"))
+    part = F.pmod(F.xxhash64("node", F.lit(1)), "parts").cast("int")
+    unsettled = named.where("component != settled").select(
+        F.col("node").alias("doc_id"), "group", part.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with_block")
+    )
+    return every.unionByName(unsettled)
+
+
 def link_near_duplicates(texts: DataFrame) -> DataFrame:
     """The near-duplicate component of each document: ``doc_id``, ``n_shingles`` (size of its set) and
     ``component_id``, the smallest ``doc_id`` that it is linked with, directly or through others.
@@ -192,11 +221,9 @@ def link_near_duplicates(texts: DataFrame) -> DataFrame:
     groups = connected_components(on_branch.join(smallest, "branch").select("a", F.col("node").alias("b")))
 
     members = groups.join(nodes, "node").select("node", F.col("component").alias("group"), "size")
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("size") / GROUP_SHINGLES).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = dealt.select(F.col("node").alias("doc_id"), "group", "own", other, "blocks").where("blocks = 1 or own != other")
-    dealt = dealt.select("doc_id", "group", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("with_block"))
+    large = stored(members.groupBy("group").agg(_blocks(F.sum("size")).alias("blocks")).where("blocks > 1"), "large-groups")
+    members = members.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    members = members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
 
     def join_group(group: pa.Table) -> pa.Table:
         hasher = WordHasher()
@@ -205,8 +232,13 @@ def link_near_duplicates(texts: DataFrame) -> DataFrame:
         with_first = linked_groups([shingles(hasher, rows[i]) for i in ids.tolist()])
         return pa.table({"a": ids[with_first], "b": ids})
 
-    links = texts.join(dealt, "doc_id").groupBy("group", "block", "with_block").applyInArrow(join_group, "a long, b long")
-    components = connected_components(links)
+    def links(tasks: DataFrame) -> DataFrame:
+        return texts.join(tasks, "doc_id").groupBy("group", "block", "with_block").applyInArrow(join_group, "a long, b long")
+
+    components = connected_components(links(_with_first_block(members)))
+    if not large.where("blocks > 2").isEmpty():
+        known = components.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        components = connected_components(known.unionByName(links(_with_unsettled_sets(members.where("blocks > 2"), components))))
     named = nodes.join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     return sets.join(named, "set_id", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
