@@ -15,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jsonflow.llm.common import bounded_sample, map_batches
-from jsonflow.llm.ngrams import hashed_ngrams, inverse_document_frequency, term_counts, unit_rows
+from jsonflow.llm.common import map_batches
+from jsonflow.llm.ngrams import SparseRow, dense_blocks, hashed_ngrams, sparse_unit_rows, term_counts, unit_rows
 from jsonflow.sources.tables import read_table
 
 UNKNOWN = "und"
-SIZE = 4096
+SIZE = 8192
 LETTER = re.compile(r"[^\W\d_]")
+#: The same characters for Spark.
+SPARK_LETTER = r"[\p{L}\p{Nl}\p{No}]"
+#: Rows are ordered by hashes from 0 to below this number.
+HASHES = 2**52
 #: Lower case for A-Z; other ASCII characters than letters count as spaces.
 FOLD = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
@@ -31,14 +35,18 @@ def trigrams(text: str) -> np.ndarray:
     return hashed_ngrams(np.frombuffer(b" " + words + b" ", "uint8"), 3, SIZE)
 
 
-def cluster_centroids(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
+def cluster_centroids(rows: list[SparseRow], k: int, rounds: int = 10) -> np.ndarray:
     """Up to ``k`` centroids of unit rows by cosine, started from rows far from each other."""
-    centres = rows[:1]
+    centres = next(dense_blocks(rows[:1], SIZE))
     while len(centres) < min(k, len(rows)):
-        centres = np.vstack([centres, rows[[(rows @ centres.T).max(1).argmin()]]])
+        farthest = int(np.concatenate([(block @ centres.T).max(1) for block in dense_blocks(rows, SIZE)]).argmin())
+        centres = np.vstack([centres, *dense_blocks([rows[farthest]], SIZE)])
     for _ in range(rounds):
-        nearest = (rows @ centres.T).argmax(1)
-        centres = unit_rows(np.stack([rows[nearest == j].mean(0) if (nearest == j).any() else c for j, c in enumerate(centres)]))
+        sums = np.zeros_like(centres)
+        for block in dense_blocks(rows, SIZE):
+            nearest = (block @ centres.T).argmax(1)
+            sums += np.stack([block[nearest == j].sum(0) for j in range(len(centres))])
+        centres = unit_rows(np.where(sums.any(1, keepdims=True), sums, centres))
     return centres
 
 
@@ -48,19 +56,19 @@ class LanguageModel:
     A text with few distinct trigrams can't come as near, so less is asked of it."""
 
     def __init__(self, examples: list[tuple[str, str]], centroids: int = 4, slack: float = 0.5):
-        counts = term_counts([trigrams(text) for text, _ in examples], SIZE)
-        self.idf = inverse_document_frequency(counts)
-        reach = self.reach(counts)
-        counts *= self.idf
-        rows, langs = unit_rows(counts), np.array([lang for _, lang in examples])
-        found = {lang: cluster_centroids(rows[langs == lang], centroids) for lang in sorted(set(langs))}
+        rows, self.idf = sparse_unit_rows((trigrams(text) for text, _ in examples), SIZE)
+        own: dict[str, list[SparseRow]] = {lang: [] for lang in sorted({lang for _, lang in examples})}
+        for row, (_, lang) in zip(rows, examples):
+            own[lang].append(row)
+        found = {lang: cluster_centroids(its, centroids) for lang, its in own.items()}
         self.languages = np.repeat(list(found), [len(c) for c in found.values()])
         self.centres = np.vstack(list(found.values()))
-        self.least = slack * float(np.quantile((rows @ self.centres.T).max(1) / reach, 0.001))
+        cosine = np.concatenate([(block @ self.centres.T).max(1) for block in dense_blocks(rows, SIZE)])
+        self.least = slack * float(np.quantile(cosine / self.reach(np.array([len(ids) for ids, _ in rows])), 0.001))
 
     @staticmethod
-    def reach(counts: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.minimum(1, (counts > 0).sum(1) / 400))
+    def reach(distinct: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.minimum(1, distinct / 400))
 
     def nearest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The language of each text, the cosine with its centroid and whether that is near enough."""
@@ -70,21 +78,27 @@ class LanguageModel:
             cosine = unit_rows(counts * self.idf) @ self.centres.T
             names.append(self.languages[cosine.argmax(1)])
             cosines.append(cosine.max(1))
-            near.append(cosine.max(1) >= self.least * self.reach(counts))
+            near.append(cosine.max(1) >= self.least * self.reach((counts > 0).sum(1)))
         return np.concatenate(names), np.concatenate(cosines).clip(0, 1), np.concatenate(near)
 
 
-def train_language_model(texts: DataFrame, sample: int = 2000) -> LanguageModel:
+def train_language_model(texts: DataFrame, sample: int = 3000, least: int = 300) -> LanguageModel:
     """A model of the ``lang`` values of ``texts``, from about ``sample`` labelled rows.
 
-    Rows with a null language or without a letter teach nothing. Fails if no row is left.
+    Every language has an equal share, and about ``least`` rows at any rate; one with fewer rows gives
+    them all. So rare languages are learnt too, however large the table is. Rows are taken in the order
+    of a hash, repeats once. Rows with a null language or without a letter teach nothing. Fails if no
+    row is left.
     """
-    known = texts.select("doc_id", "lang").where(F.col("lang").isNotNull())
-    rows = bounded_sample(known, texts.select("doc_id", "text"), sample)
-    examples = [(r["text"], r["lang"]) for r in rows if LETTER.search(r["text"] or "")]
-    if not examples:
+    order = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(HASHES - 1))
+    known = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(SPARK_LETTER)).select("lang", order.alias("at"), "text")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("at").alias("n")).collect()
+    if not sizes:
         raise ValueError("no text with a known language to learn from")
-    return LanguageModel(examples)
+    share = max(least, sample // len(sizes))
+    ends = texts.sparkSession.createDataFrame([(r["lang"], int(HASHES * min(1, share / r["n"]))) for r in sizes], "lang string, end long")
+    chosen = known.join(F.broadcast(ends), "lang").where("at < end").select("lang", "at", "text").distinct()
+    return LanguageModel([(r["text"], r["lang"]) for r in chosen.orderBy("lang", "at").collect()])
 
 
 def _judge(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -228,6 +228,17 @@ def test_learned_operators_on_odd_rows(spark, odd_texts):
         language.train_language_model(spark.createDataFrame([], "doc_id long, text string, lang string"))
 
 
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(6)
+    words = {"en": "the house and a dog with this that", "de": "der Hund und das Haus mit nicht eine", "fi": "talo koira ja tämä ei ole hän minä"}
+    rows = [(i, " ".join(rng.choices(words[lang].split(), k=30)), lang) for i, lang in enumerate(["en"] * 6000 + ["de"] * 3000 + ["fi"] * 2)]
+    rows += [(20_000, "This is the dog.", "en")] * 5000 + [(30_000 + i, f"{i}", "fi") for i in range(3000)]
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(model.languages) == set(words)
+    names, _, near = model.nearest(["minä ja koira ja talo", "das Haus und der Hund"])
+    assert names.tolist() == ["fi", "de"] and near.all()
+
+
 def test_main_text_of_pages(spark):
     tree = main_text.train_tree(spark)
     pages = {
