@@ -23,8 +23,13 @@ from jsonflow.llm.labelled_pages import PAGES
 from jsonflow.sources.tables import read_table
 
 #: Elements whose content is no text of the page.
-HIDDEN = "script style noscript template head title textarea select button iframe object svg math canvas audio video"
-PIECE = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN.split())})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)", re.DOTALL | re.IGNORECASE)
+HIDDEN = frozenset("script style noscript template title textarea select button iframe object svg math canvas audio video".split())
+#: Those that run to the end of the page if they aren't closed; others then hide nothing.
+RAW = frozenset("script style textarea title".split())
+#: Those that a slash in the start tag closes.
+FOREIGN = frozenset("svg math".split())
+END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.IGNORECASE) for tag in HIDDEN}
+PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)", re.DOTALL)
 #: Elements that don't end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that may hold blocks; only these are tracked.
@@ -54,6 +59,23 @@ def place_of(tag: str, attributes: str, around: int) -> int:
     return 1 if tag in ("article", "main") else around
 
 
+def pieces_of(page: str) -> Iterator[re.Match]:
+    """The tags, comments and texts of a page in order, without hidden elements."""
+    at, unclosed = 0, set()
+    while piece := PIECE.match(page, at):
+        at, tag = piece.end(), (piece[2] or "").lower()
+        if tag in HIDDEN and not piece[1] and tag not in unclosed:
+            if tag in FOREIGN and piece[3].endswith("/"):
+                continue
+            if end := END_TAGS[tag].search(page, at):
+                at = end.end()
+                continue
+            if tag in RAW:
+                return
+            unclosed.add(tag)
+        yield piece
+
+
 def blocks_of(page: str | None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single."""
     blocks: list[Block] = []
@@ -68,13 +90,13 @@ def blocks_of(page: str | None) -> list[Block]:
             blocks.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), *open_[-1][1:]))
         text, linked = [], []
 
-    for piece in PIECE.finditer(page or ""):
-        if piece[5]:
-            text.append(piece[5])
+    for piece in pieces_of(page or ""):
+        if piece[4]:
+            text.append(piece[4])
             if in_link:
-                linked.append(piece[5])
-        elif piece[3]:
-            tag, closing = piece[3].lower(), bool(piece[2])
+                linked.append(piece[4])
+        elif piece[2]:
+            tag, closing = piece[2].lower(), bool(piece[1])
             if tag == "a":
                 in_link = not closing
                 linked.append(" ")
@@ -85,7 +107,7 @@ def blocks_of(page: str | None) -> list[Block]:
             close()
             if tag in CONTAINERS:
                 if not closing:
-                    open_.append((tag, place_of(tag, piece[4], open_[-1][1]), open_[-1][2] or piece[4].endswith(" keep")))
+                    open_.append((tag, place_of(tag, piece[3], open_[-1][1]), open_[-1][2] or piece[3].endswith(" keep")))
                 elif any(tag == o[0] for o in open_):
                     while open_.pop()[0] != tag:
                         pass

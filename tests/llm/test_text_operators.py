@@ -255,6 +255,18 @@ def test_main_text_of_pages(spark):
     assert found[4] == "Cut off in the midd" and found[5] == "Kept text."
 
 
+def test_hidden_elements_end_where_they_should():
+    def text(page):
+        return " ".join(b.text for b in main_text.blocks_of(page))
+
+    assert text("<html><head><title>No</title><meta charset=utf-8><body><p>Kept.") == "Kept."
+    assert text("<head><style>p {}</style><p>Kept.</p>") == "Kept."
+    assert text("<p>One <svg width='1' />two <math/>three</p><p>four <svg><text>no</text></svg>five</p>") == "One two three four five"
+    assert text("<svg-icon name=x></svg-icon><p>One</p><video-player src=x><p>Two</p>") == "One Two"
+    assert text("<p>One</p><button>Two<p>Three</p>") == "One Two Three"
+    assert text("<p>One</p><SCRIPT>var a = '</scripts>'; </Script ><p>Two</p><script>no <p>no</p>") == "One Two"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
