@@ -19,4 +19,9 @@ PAGES = (
     f"<div>{MENU}</div><div keep><p>{LONG}</p><p>{LONG}</p><p>{SHORT}</p><p>{LONG}</p></div><div>{RELATED}</div><div><a href='/t'>Terms</a> <a href='/p'>Privacy</a></div>",
     f"<div><p><a href='/'>Home</a></p><p>{SHORT}</p></div><div keep><p>{LONG}</p><p>{MEDIUM}</p><p>{LONG}</p></div><div><p>{SHORT}</p><p><a href='/x'>Next page</a></p></div>",
     f"<article keep><p><a href='/long'>{MEDIUM}</a></p><p>{LONG}</p><table><tr><td>One</td><td>2</td></tr></table></article><div class='related'>{RELATED}</div>",
+    f'<body class="has-sidebar"><div class="site-header">{MENU}</div><article class="post tag-cookies" keep><div class="article-header"><h1>Title</h1></div><p>{MEDIUM}</p><p><a href="/s">Source</a></p><p>{SHORT}</p><p>{LONG}</p><p><a href="/m">More on this</a></p></article><div class="widget-area">{RELATED}</div></body>',
+    f'<body class="sidebar"><div class="main-nav">{MENU}</div><div class="post category-social" keep><div class="post-header"><h1>Title of it</h1></div><p>{LONG}</p><p>{MEDIUM}</p></div><div class="related-posts">{RELATED}</div></body>',
+    f'<body class="page has-sidebar"><div class="content" keep><p>{LONG}</p><p>{MEDIUM}</p></div><div class="sidebar-right">{RELATED}</div></body>',
+    f'<body class="no-comments"><div class="entry" keep><p>{MEDIUM}</p><p>{LONG}</p><p>{MEDIUM}</p></div><div class="site-footer">{MENU}</div></body>',
+    f'<nav><a href="/">Home</a></nav><article class="post category-news" keep><h1>Title</h1><p><a href="/a">Source</a></p><p>Yes.</p><p><a href="/b">{SHORT}</a></p><p>{SHORT}</p><p><a href="/c">More</a></p><p>{MEDIUM}</p><ul><li><a href="/d">One</a></li><li><a href="/e">Two</a></li><li>Three</li></ul></article>',
 )

@@ -35,9 +35,14 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 #: Elements that may hold blocks; only these are tracked.
 CONTAINERS = frozenset("article aside body center details dialog div dl fieldset footer form header html main menu nav ol section table td ul".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+#: Whole class names, ids and roles that mark furniture, with "-" for "_".
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
-    " pagination pager popup promo promoted recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " pagination pager popup promo promoted recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
+    " ad-banner ad-container ad-slot ad-wrapper adsbygoogle comment-form comment-list comment-respond comments-area comments-section cookie-banner cookie-bar cookie-consent cookie-notice disqus-thread"
+    " footer-menu footer-nav footer-widgets header-menu header-nav left-sidebar login-form main-menu main-nav main-navigation menu-item modal-dialog nav-bar nav-links nav-menu navbar-nav newsletter-form"
+    " newsletter-signup page-footer post-navigation primary-menu primary-nav promo-box related-articles related-content related-links related-posts related-stories right-sidebar share-bar share-buttons"
+    " share-links sidebar-left sidebar-right site-footer site-header site-nav site-navigation skip-link social-icons social-links social-media social-share sponsored-content top-bar widget-area".split()
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 INVISIBLE = re.compile(r"""display\s*:\s*none|(?:^|\s)hidden(?:\s|=|/|$)""", re.IGNORECASE)
@@ -51,10 +56,12 @@ class Block(NamedTuple):
     keep: bool  # inside an element with the attribute that labels training pages
 
 
-def place_of(tag: str, attributes: str, around: int) -> int:
-    """Whether an element marks an article (1) or furniture (-1), else what is around it."""
-    names = {n for value in NAMES.findall(attributes) for n in re.split(r"[^a-z]+", value.lower())} if attributes else set()
-    if names & FURNITURE_NAMES or INVISIBLE.search(attributes) or (tag in FURNITURE_TAGS and not (tag == "header" and around == 1)):
+def place_of(tag: str, attributes: str, around: int, in_article: bool) -> int:
+    """Whether an element marks an article (1) or furniture (-1), else what is around it. Names don't
+    make furniture of a whole page or of an article that is in no other."""
+    named = attributes and not (tag in ("html", "body", "main") or (tag == "article" and not in_article))
+    names = {n for value in NAMES.findall(attributes) for n in value.strip("\"'").lower().replace("_", "-").split()} if named else set()
+    if names & FURNITURE_NAMES or INVISIBLE.search(NAMES.sub(" ", attributes)) or (tag in FURNITURE_TAGS and not (tag == "header" and around == 1)):
         return -1
     return 1 if tag in ("article", "main") else around
 
@@ -107,7 +114,7 @@ def blocks_of(page: str | None) -> list[Block]:
             close()
             if tag in CONTAINERS:
                 if not closing:
-                    open_.append((tag, place_of(tag, piece[3], open_[-1][1]), open_[-1][2] or piece[3].endswith(" keep")))
+                    open_.append((tag, place_of(tag, piece[3], open_[-1][1], any(o[0] == "article" for o in open_)), open_[-1][2] or piece[3].endswith(" keep")))
                 elif any(tag == o[0] for o in open_):
                     while open_.pop()[0] != tag:
                         pass

@@ -267,6 +267,21 @@ def test_hidden_elements_end_where_they_should():
     assert text("<p>One</p><SCRIPT>var a = '</scripts>'; </Script ><p>Two</p><script>no <p>no</p>") == "One Two"
 
 
+def test_class_names_of_articles_are_no_furniture(spark):
+    tree = main_text.train_tree(spark)
+    story = "<p>" + "A plain line of the story that goes on for a while with more words. " * 3 + "</p>"
+    pages = {
+        1: f"<article class='post tag-cookies'><h1>Title</h1>{story}<p><a href='/s'>Source</a></p></article>",
+        2: f"<main class='menu'><article class='social hidden post'><h1>Title</h1>{story}</article></main>",
+        3: f"<body class='has-sidebar'><div>{story}{story}</div></body>",
+        4: f"<article><div class='article-header'><h1>Title</h1></div>{story}<article class='comment'>{story}</article><div id=cookie_notice>{story}</div></article>",
+    }
+    df = spark.createDataFrame([(i, "u", h) for i, h in pages.items()], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(df, tree).collect()}
+    line = " ".join(re.sub("<.*?>", "", story).split())
+    assert found == {1: f"Title {line} Source", 2: f"Title {line}", 3: f"{line} {line}", 4: f"Title {line}"}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
