@@ -14,24 +14,30 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jsonflow.llm.common import documents, map_batches
+from jsonflow.llm.common import documents, map_batches, stored
 from jsonflow.sources.tables import read_table
 
 WINDOW = 10
-#: Benchmarks are small and sent to every worker; larger ones are to be searched in parts.
+#: What is sent to every worker at once; larger benchmarks are searched in parts.
 #: At this size their phrases take a few hundred megabytes.
 MOST_BENCHMARK_CHARACTERS = 20_000_000
 #: Letters and digits, and all characters outside ASCII, make words; A-Z count as a-z.
 FOLD = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 SAMPLE = 8
+#: Of a text: its number of words, the merged spans [start, end) of words inside phrases, and their items.
+Found = tuple[int, np.ndarray, set]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -106,6 +112,16 @@ class FMIndex:
         return found + steps
 
 
+def merged(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The spans [place, end) in order, those that touch or overlap as one."""
+    if not len(places):
+        return np.zeros((0, 2), "int64")
+    order = np.argsort(places, kind="stable")
+    places, ends = places[order], np.maximum.accumulate(ends[order])
+    opens = np.concatenate([[True], places[1:] > ends[:-1]])
+    return np.stack([places[opens], ends[np.append(np.flatnonzero(opens)[1:] - 1, len(ends) - 1)]], 1)
+
+
 class Benchmark:
     """The phrases of benchmark items, given as (id, text): windows of ten words, or the whole of a
     shorter text. Texts without a word have none."""
@@ -126,7 +142,7 @@ class Benchmark:
             which, owners = np.unique(np.stack([which.ravel(), np.concatenate([k for _, k in found])]), axis=1)
             self.phrases[length] = phrases, np.searchsorted(which, np.arange(len(phrases) + 1)), owners
 
-    def search(self, texts: list[str | None]) -> list[tuple[int, np.ndarray, set]]:
+    def search(self, texts: list[str | None]) -> list[Found]:
         """For each text its number of words, the merged spans [start, end) of words inside phrases,
         and the items that they come from."""
         numbers = [np.fromiter(map(self.symbols.get, words, repeat(0)), "int64", len(words)) for words in map(words_of, texts)]
@@ -157,25 +173,82 @@ class Benchmark:
                 result[t][2].update(self.items[k] for k in owners[first_owner[phrase] : first_owner[phrase + 1]])
             places.append(at)
             ends.append(at + length)
-        place, end = np.concatenate(places), np.concatenate(ends)
-        order = np.argsort(place, kind="stable")
-        place, end = place[order], np.maximum.accumulate(end[order])
-        if len(place):
-            opens = np.concatenate([[True], place[1:] > end[:-1]])
-            merged = np.stack([place[opens], end[np.append(np.flatnonzero(opens)[1:] - 1, len(end) - 1)]], 1)
-            texts_hit = np.searchsorted(starts, merged[:, 0], side="right") - 1
-            for t in np.unique(texts_hit):
-                size, _, items = result[t]
-                result[t] = (size, merged[texts_hit == t] - starts[t], items)
+        spans = merged(np.concatenate(places), np.concatenate(ends))
+        texts_hit = np.searchsorted(starts, spans[:, 0], side="right") - 1
+        for t in np.unique(texts_hit):
+            size, _, items = result[t]
+            result[t] = (size, spans[texts_hit == t] - starts[t], items)
         return result
 
 
-def collect_benchmark(items: DataFrame) -> Benchmark:
-    """The phrases of a benchmark table (``item_id``, ``text``), after a check of its size."""
+def pieces_of(text: str | None, most: int) -> Iterator[str | None]:
+    """A text cut into pieces of about ``most`` bytes that together have the same phrases."""
+    if len(text or "") <= most:
+        yield text
+        return
+    words, start = words_of(text), 0
+    before = np.cumsum([0, *(len(w) + 1 for w in words)])
+    while True:
+        end = max(start + WINDOW, int(np.searchsorted(before, before[start] + most, side="right")) - 1)
+        yield b" ".join(words[start:end]).decode()
+        if end >= len(words):
+            return
+        start = end - WINDOW + 1
+
+
+def parts_of(items: Iterable[tuple[object, str | None]], most: int) -> Iterator[list[tuple[object, str | None]]]:
+    """The items in lists of at most about ``most`` characters; long texts are spread over several."""
+    part, size = [], 0
+    for item, text in items:
+        for piece in pieces_of(text, most):
+            if part and size + len(piece or "") > most:
+                yield part
+                part, size = [], 0
+            part.append((item, piece))
+            size += len(piece or "")
+    yield part
+
+
+def search_benchmark(texts: DataFrame, items: DataFrame, finish: Callable[[pa.RecordBatch, list[Found]], dict], schema: str | StructType) -> DataFrame:
+    """``texts`` searched for the phrases of a benchmark table (``item_id``, ``text``). ``finish`` makes
+    the new columns of a batch from what was found in each text.
+
+    A benchmark too large to be sent at once is searched part by part, each result stored, so that
+    the driver and the workers hold one part at a time.
+    """
+    context, items = texts.sparkSession.sparkContext, items.select("item_id", "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_CHARACTERS:
-        raise ValueError(f"the benchmark has {size} characters; search it in parts of at most {MOST_BENCHMARK_CHARACTERS}")
-    return Benchmark([(r["item_id"], r["text"]) for r in items.select("item_id", "text").collect()])
+    if size <= MOST_BENCHMARK_CHARACTERS:
+        sent = context.broadcast(Benchmark([tuple(r) for r in items.collect()]))
+        return map_batches(texts, lambda batch: finish(batch, sent.value.search(batch.column("text").to_pylist())), schema)
+
+    rows = stored(texts.withColumn("_row", F.monotonically_increasing_id()), "benchmark-texts")
+    hits = []
+    for part in parts_of(map(tuple, items.repartition(1 + size // MOST_BENCHMARK_CHARACTERS).toLocalIterator()), MOST_BENCHMARK_CHARACTERS):
+        hits.append(stored(_hits(rows.select("_row", "text"), context.broadcast(Benchmark(part))), "benchmark-part"))
+    together = [F.flatten(F.collect_list(name)).alias(name) for name in ("_starts", "_ends", "_items")]
+    found = rows.join(reduce(DataFrame.union, hits).groupBy("_row").agg(*together), "_row", "left")
+
+    def merge(batch: pa.RecordBatch) -> dict:
+        columns = [batch.column(name).to_pylist() for name in ("text", "_starts", "_ends", "_items")]
+        return finish(batch, [(len(words_of(t)), merged(np.array(a or [], "int64"), np.array(b or [], "int64")), set(names or [])) for t, a, b, names in zip(*columns)])
+
+    return map_batches(found, merge, schema)
+
+
+def _hits(rows: DataFrame, sent: Broadcast) -> DataFrame:
+    """The rows with a phrase of one part of a benchmark: where their spans start and end, and the items."""
+
+    def search(batch: pa.RecordBatch) -> dict:
+        found = [(row, spans, names) for row, (_, spans, names) in zip(batch.column("_row").to_pylist(), sent.value.search(batch.column("text").to_pylist())) if names]
+        return {
+            "_row": [row for row, _, _ in found],
+            "_starts": [spans[:, 0].tolist() for _, spans, _ in found],
+            "_ends": [spans[:, 1].tolist() for _, spans, _ in found],
+            "_items": [sorted(names) for _, _, names in found],
+        }
+
+    return map_batches(rows, search, "_row long, _starts array<long>, _ends array<long>, _items array<string>")
 
 
 def find_benchmark_phrases(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -186,10 +259,8 @@ def find_benchmark_phrases(texts: DataFrame, items: DataFrame) -> DataFrame:
     ``spans``, the ranges of words hit. Null and empty texts have no words; an empty benchmark hits
     none. Repeats are searched each; other columns are left out.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(collect_benchmark(items))
 
-    def search(batch: pa.RecordBatch) -> dict:
-        found = sent.value.search(batch.column("text").to_pylist())
+    def counted(batch: pa.RecordBatch, found: list[Found]) -> dict:
         hit = [int((spans[:, 1] - spans[:, 0]).sum()) for _, spans, _ in found]
         return {
             "doc_id": batch.column("doc_id"),
@@ -201,7 +272,7 @@ def find_benchmark_phrases(texts: DataFrame, items: DataFrame) -> DataFrame:
             "spans": [[{"start": a, "end": b} for a, b in spans.tolist()] for _, spans, _ in found],
         }
 
-    return map_batches(texts.select("doc_id", "text"), search, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, spans array<struct<start: long, end: long>>")
+    return search_benchmark(texts.select("doc_id", "text"), items, counted, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, spans array<struct<start: long, end: long>>")
 
 
 def without_words(text: str, spans: list) -> str:
@@ -218,14 +289,12 @@ def without_words(text: str, spans: list) -> str:
 
 def remove_benchmark_phrases(texts: DataFrame, items: DataFrame) -> DataFrame:
     """``texts`` with every benchmark phrase cut out of ``text``; all rows and columns stay."""
-    sent = texts.sparkSession.sparkContext.broadcast(collect_benchmark(items))
 
-    def remove(batch: pa.RecordBatch) -> dict:
-        values = batch.column("text").to_pylist()
-        cleaned = [without_words(v, spans.tolist()) if len(spans) else v for v, (_, spans, _) in zip(values, sent.value.search(values))]
+    def cut(batch: pa.RecordBatch, found: list[Found]) -> dict:
+        cleaned = [without_words(v, spans.tolist()) if len(spans) else v for v, (_, spans, _) in zip(batch.column("text").to_pylist(), found)]
         return {name: batch.column(name) for name in batch.schema.names} | {"text": cleaned}
 
-    return map_batches(texts, remove, texts.schema)
+    return search_benchmark(texts, items, cut, texts.schema)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

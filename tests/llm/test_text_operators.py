@@ -188,6 +188,18 @@ def test_benchmark_phrases_are_cut_out(spark, odd_texts):
     assert benchmark_index.find_benchmark_phrases(odd_texts, items.limit(0)).where("contaminated").count() == 0
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, odd_texts, monkeypatch):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(40)]
+    phrases = [(i, " ".join(rng.choices(words, k=k))) for i, k in enumerate([3, 12, 15, 200, 9, 30, 30])] + [(7, None), (8, "!" * 500), (9, "one")]
+    texts = [(100 + i, " ".join(rng.choices(words, k=20) + rng.choice(phrases[:7])[1].split()[-60:] + rng.choice(phrases[:7])[1].split())) for i in range(60)]
+    df = spark.createDataFrame(texts, "doc_id long, text string").union(odd_texts.select("doc_id", "text"))
+    items = spark.createDataFrame(phrases, "item_id long, text string")
+    whole = rows_of(benchmark_index.find_benchmark_phrases(df, items)), rows_of(benchmark_index.remove_benchmark_phrases(df, items))
+    monkeypatch.setattr(benchmark_index, "MOST_BENCHMARK_CHARACTERS", 300)
+    assert (rows_of(benchmark_index.find_benchmark_phrases(df, items)), rows_of(benchmark_index.remove_benchmark_phrases(df, items))) == whole
+
+
 def test_fingerprints_follow_the_next_text(spark, odd_texts):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(3000)]
