@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,25 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: s
     return df.mapInArrow(run, fields)
 
 
+def rows_of(batches: Batches) -> Iterator[tuple]:
+    """The rows of Arrow batches, one by one."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def map_rows(df: DataFrame, step: Callable[[Batches], Iterable[tuple]], schema: str, size: int = 2000) -> DataFrame:
+    """The rows that ``step`` makes of each partition's batches, sent back in batches of up to ``size``."""
+    fields = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(fields)
+
+    def run(batches: Batches) -> Batches:
+        rows = iter(step(batches))
+        while block := list(islice(rows, size)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*block), arrow)], schema=arrow)
+
+    return df.mapInArrow(run, fields)
+
+
 def bounded_sample(labelled: DataFrame, texts: DataFrame, size: int) -> list:
     """At most about ``size`` rows of ``labelled`` with their text, as rows on the driver.
 
