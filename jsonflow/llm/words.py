@@ -28,6 +28,10 @@ class WordHasher:
         self.powers = self.inverses = np.ones(1, "uint64")
 
     def __call__(self, text: str | None) -> np.ndarray:
+        return self.with_endings(text)[0]
+
+    def with_endings(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The words' hashes, and their last two bytes as 16-bit integers (a single one stands twice)."""
         data = np.frombuffer((text or "").encode().lower(), "uint8")
         if len(data) >= len(self.powers):
             self.powers, self.inverses = (np.full(2 * len(data) + 2, b, "uint64") for b in (BASE, INVERSE))
@@ -39,4 +43,5 @@ class WordHasher:
         starts, ends = edges[::2], edges[1::2]
         sums = np.zeros(len(data) + 1, "uint64")
         np.cumsum((data.astype("uint64") + np.uint64(1)) * self.powers[: len(data)], out=sums[1:])
-        return mixed((sums[ends] - sums[starts]) * self.inverses[starts])
+        last = data[ends - 1].astype("uint16")
+        return mixed((sums[ends] - sums[starts]) * self.inverses[starts]), last * np.uint16(256) + data[np.maximum(ends - 2, starts)]
