@@ -80,15 +80,15 @@ def main(argv: list[str] | None = None) -> int:
     from jsonflow.functions.schemas import PERSON_SCHEMA
     from jsonflow.sinks.alerts import table_notifier
     from jsonflow.sinks.store import FILE_KEYS, ROW_KEYS
-    from jsonflow.sources.json_files import json_stream_scan
+    from jsonflow.sources.json_files import parse_text_lines, text_stream
     from jsonflow.sources.landing import landing_stream
     from jsonflow.streaming.ingest import route_records
     from jsonflow.streaming.runner import run_to_end
 
     if args.parquet_lines:
-        parsed, keys = parse_lines(landing_stream(spark, args.landing_dir, args.files_per_trigger), PERSON_SCHEMA, keep=["line_id"]), ROW_KEYS
+        parsed, keys, prepare = parse_lines(landing_stream(spark, args.landing_dir, args.files_per_trigger), PERSON_SCHEMA, keep=["line_id"]), ROW_KEYS, None
     else:
-        parsed, keys = json_stream_scan(spark, args.landing_dir, PERSON_SCHEMA, args.files_per_trigger), FILE_KEYS
+        parsed, keys, prepare = text_stream(spark, args.landing_dir, args.files_per_trigger), FILE_KEYS, lambda lines: parse_text_lines(lines, PERSON_SCHEMA)
     out = args.out_dir
     query = route_records(
         parsed,
@@ -99,6 +99,7 @@ def main(argv: list[str] | None = None) -> int:
         available_now=args.continuous is None,
         processing_time=args.continuous,
         keys=keys,
+        prepare=prepare,
     )
     if args.continuous is None:
         run_to_end(query)

@@ -1,13 +1,13 @@
 """Routing one bounded batch of parsed records to the valid table and the quarantine.
 
-The same step serves the batch backfill and every micro-batch of the streaming ingest: persist
-the parsed batch once, write valid rows, write corrupt rows only if there are any, then alert.
-The alert goes out only after the quarantine write succeeded.
+The same step serves the batch backfill and every micro-batch of the streaming ingest: write valid
+rows, write corrupt rows if there are any, then alert. Each route is one pass over the input, which
+is cheaper at scale than keeping the parsed records. The alert is made from the stored quarantine, so it
+goes out only after that was written.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,27 +27,17 @@ def route_batch(
     quarantine_format: str = "parquet",
     per_batch: bool = True,
     keys: list[T.StructField] = store.ROW_KEYS,
-) -> dict:
-    """Write one batch's routes; returns counts and the alert sent (if any)."""
-    cached = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Materialise the parse at full parallelism; the partition cap applies to the writes only,
-        # since a coalesce before the first action would also narrow the parse itself.
-        counts = cached.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(CORRUPT_COL)).alias("c")).first()
-        out = cached.coalesce(max_partitions) if max_partitions else cached
-        n_rows, n_corrupt = int(counts.n), int(counts.c)
-        if valid_path is not None and n_rows > n_corrupt:
-            store.write_valid(cached.where(F.col(CORRUPT_COL).isNull()), valid_path, batch_id, record_schema, max_partitions=max_partitions, per_batch=per_batch, keys=keys)
-        sent = None
-        if n_corrupt > 0:
-            corrupt = out.where(F.col(CORRUPT_COL).isNotNull())
-            if quarantine_path is not None:
-                if quarantine_format == "json":
-                    store.write_quarantine_json(corrupt, quarantine_path, batch_id)
-                else:
-                    store.write_quarantine(corrupt, quarantine_path, batch_id, keys=keys)
-            if notify is not None:
-                sent = alerts.alert_corrupt(corrupt, batch_id, notify, n_corrupt=n_corrupt)
-        return {"batch_id": batch_id, "n_rows": n_rows, "n_corrupt": n_corrupt, "alert": sent}
-    finally:
-        cached.unpersist()
+) -> dict | None:
+    """Write one batch's routes; returns the alert sent, if any."""
+    corrupt = parsed.where(F.col(CORRUPT_COL).isNotNull())
+    if valid_path is not None:
+        store.write_valid(parsed.where(F.col(CORRUPT_COL).isNull()), valid_path, batch_id, record_schema, max_partitions=max_partitions, per_batch=per_batch, keys=keys)
+    if corrupt.isEmpty():
+        return None
+    few = corrupt.hint("rebalance", max_partitions) if max_partitions else corrupt.hint("rebalance")
+    if quarantine_path is not None and quarantine_format == "json":
+        store.write_quarantine_json(few, quarantine_path, batch_id)
+    elif quarantine_path is not None:
+        store.write_quarantine(few, quarantine_path, batch_id, keys=keys)
+        corrupt = store.read_quarantine(parsed.sparkSession, quarantine_path, keys).where(F.col(store.BATCH_ID) == batch_id)
+    return alerts.alert_corrupt(corrupt, batch_id, notify) if notify is not None else None

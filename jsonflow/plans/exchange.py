@@ -18,12 +18,12 @@ def write_lines(lines: DataFrame, path: str, value_col: str = "value") -> None:
     lines.select(value_col).write.mode("append").option("lineSep", "\n").text(path)
 
 
-def route_json_files(spark: SparkSession, files_dir: str, out_dir: str, notify: alerts.Notifier | None = None) -> dict:
+def route_json_files(spark: SparkSession, files_dir: str, out_dir: str, notify: alerts.Notifier | None = None) -> dict | None:
     """Route a folder of JSON-lines files into ``out_dir``/valid and ``out_dir``/quarantine, as the
     backfill does for the landing tables.
 
     Text files carry no line ids, so each record gets one from its file split and position
-    (stable for the same files and splits); the parse is persisted once for both routes.
+    (stable for the same files and splits).
     """
     parsed = json_lines_scan(spark, files_dir, PERSON_SCHEMA).withColumn("line_id", F.monotonically_increasing_id())
     return route_batch(parsed, 0, os.path.join(out_dir, "valid"), os.path.join(out_dir, "quarantine"), notify=notify, per_batch=False)

@@ -37,14 +37,13 @@ def partition_value(value: F.Column) -> F.Column:
     return F.when(F.octet_length(value) <= MAX_PARTITION_BYTES, value).when(value.isNotNull(), F.concat(F.lit("sha256-"), F.sha2(value, 256)))
 
 
-def _gathered(df: DataFrame, column: str, max_partitions: int | None, keys: list[T.StructField] = ROW_KEYS) -> DataFrame:
+def gathered(df: DataFrame, column: str, max_partitions: int | None = None) -> DataFrame:
     """Gather each partition value's rows into few tasks, so that it is written as few files.
 
-    Rows are dealt into ranges of the value and the row key. A value with a large share of the rows
-    (a placeholder dob, say) spans several ranges, so no task holds it whole.
+    The rows are shuffled by value; adaptive execution then merges small partitions and splits large
+    ones, so a value with a large share of the rows (a placeholder dob, say) is written by several tasks.
     """
-    partitions = max_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(partitions, column, *[f.name for f in keys])
+    return df.hint("rebalance", *([max_partitions] if max_partitions else []), column)
 
 
 def write_valid(
@@ -64,7 +63,7 @@ def write_valid(
     partitioned by dob alone, into a path that must not exist yet.
     """
     cols = [f.name for f in keys] + record_schema.fieldNames()
-    staged = _gathered(valid.select(*cols).withColumn(DOB_PARTITION, partition_value(F.col(dob_col))), DOB_PARTITION, max_partitions, keys)
+    staged = gathered(valid.select(*cols).withColumn(DOB_PARTITION, partition_value(F.col(dob_col))), DOB_PARTITION, max_partitions)
     if per_batch:
         (
             staged.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
@@ -81,7 +80,7 @@ def append_valid(rows: DataFrame, path: str, record_schema: T.StructType) -> Non
     """Add rows to a table that :func:`write_valid` built at once (without batches), in new files."""
     cols = [f.name for f in ROW_KEYS] + record_schema.fieldNames()
     staged = rows.select(*cols).withColumn(DOB_PARTITION, partition_value(F.col("dob")))
-    _gathered(staged, DOB_PARTITION, None).write.mode("append").partitionBy(DOB_PARTITION).parquet(path)
+    gathered(staged, DOB_PARTITION).write.mode("append").partitionBy(DOB_PARTITION).parquet(path)
 
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

@@ -1,6 +1,7 @@
 """Streaming jobs on small landing folders written here (made-up landings), with restarts."""
 
 import datetime as dt
+import json
 import os
 import time
 
@@ -176,22 +177,24 @@ def test_crash_after_writes_replays_without_duplicates(spark, scratch):
 
 
 def test_text_files_are_routed_once_across_restarts(spark, scratch):
-    from jsonflow.operators.sql import sql_over
-    from jsonflow.sources.json_files import json_stream_scan
+    from jsonflow.sources.json_files import parse_text_lines, text_stream
 
     watched = os.path.join(scratch, "in", "p")
     valid, quarantine, ckpt = ("file://" + os.path.join(scratch, n) for n in ("valid", "quarantine", "ckpt"))
     os.makedirs(watched)
 
+    def records(lines):
+        return parse_text_lines(lines, PERSON_SCHEMA)
+
     def drop(name, text):
         with open(os.path.join(watched, name), "w", encoding="utf-8", newline="") as file:
             file.write(text)
 
     def run():
-        parsed = json_stream_scan(spark, os.path.dirname(watched), PERSON_SCHEMA, files_per_trigger=1)
-        run_to_end(ingest.route_records(parsed, valid, quarantine, ckpt, keys=store.FILE_KEYS))
-        chosen = sql_over(parsed, "people", "SELECT name, line_no FROM people WHERE _corrupt_record IS NULL")
-        run_to_end(ingest.append_stream(chosen, os.path.join(scratch, "sql"), os.path.join(scratch, "ckpt-sql")))
+        lines = text_stream(spark, os.path.dirname(watched), files_per_trigger=1)
+        run_to_end(ingest.route_records(lines, valid, quarantine, ckpt, keys=store.FILE_KEYS, prepare=records))
+        sql = "SELECT name, line_no FROM people WHERE _corrupt_record IS NULL"
+        run_to_end(ingest.sql_stream(lines, "people", sql, os.path.join(scratch, "sql"), os.path.join(scratch, "ckpt-sql"), records))
 
     drop("a.json", '{"name":"a"}\n\n{"name":"a"}\njunk\r\n')
     drop("b.json", '[{"name":"b"},{"name":"c"}]')
@@ -204,4 +207,52 @@ def test_text_files_are_routed_once_across_restarts(spark, scratch):
     assert sorted((os.path.basename(r.source_file), r.line_no, r.elem, r.name) for r in rows) == [("a.json", 1, 0, "a"), ("a.json", 3, 0, "a"), ("b.json", 1, 0, "b"), ("b.json", 1, 1, "c")]
     held = store.read_quarantine(spark, quarantine, store.FILE_KEYS).collect()
     assert sorted((os.path.basename(r.source_file), r.line_no, r._corrupt_record) for r in held) == [("a.json", 4, "junk\r"), ("c.json", 2, "more junk")]
-    assert sorted(map(tuple, spark.read.parquet(os.path.join(scratch, "sql")).collect())) == [("a", 1), ("a", 3), ("b", 1), ("c", 1)]
+    assert sorted(map(tuple, spark.read.parquet(os.path.join(scratch, "sql")).select("name", "line_no").collect())) == [("a", 1), ("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_large_files_keep_their_line_numbers_however_they_are_split(spark, scratch):
+    from jsonflow.sources import json_files
+
+    watched = os.path.join(scratch, "in")
+    os.makedirs(watched)
+    # Made-up records of very different lengths, with blank lines between some.
+    texts = {name: [json.dumps({"name": f"{name}{i}", "job": "x" * (i * 37 % 900)}) if i % 7 else "" for i in range(n)] for name, n in (("a", 3000), ("b", 10), ("c", 1700))}
+    read, splits = {}, set()
+
+    def drop(name):
+        with open(os.path.join(watched, name), "w", encoding="utf-8") as file:
+            file.write("\n".join(texts[name]) + "\n")
+
+    def keep(batch, batch_id):
+        splits.update(map(tuple, batch.select("source_file", "split_start").distinct().collect()))
+        for r in json_files.parse_text_lines(batch, PERSON_SCHEMA).select("source_file", "line_no", "name").collect():
+            assert read.setdefault((os.path.basename(r.source_file), r.line_no), r.name) == r.name
+
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for sent, names in ((json_files.MOST_SENT_SPLITS, "ab"), (0, "c")):
+        json_files.MOST_SENT_SPLITS, most = sent, json_files.MOST_SENT_SPLITS
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 64 * 1024)
+        for name in names:
+            drop(name)
+        try:
+            run_to_end(json_files.text_stream(spark, watched).writeStream.foreachBatch(keep).option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+            json_files.MOST_SENT_SPLITS = most
+    assert len(splits) > 20
+    assert read == {(name, i + 1): f"{name}{i}" for name, lines in texts.items() for i, line in enumerate(lines) if line}
+
+
+def test_hot_dob_is_written_by_several_tasks(spark, scratch):
+    lines = ['{"name":"%s","dob":"%s"}' % (os.urandom(400).hex(), "19700101" if i % 3 == 0 else i % 20) for i in range(3000)]
+    for k in range(3):
+        land(os.path.join(scratch, "in"), k, 0, lines[k * 1000 : (k + 1) * 1000], k)
+    usual = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        parsed = parse_lines(landing_stream(spark, os.path.join(scratch, "in")), PERSON_SCHEMA, keep=["line_id"])
+        run_to_end(ingest.incremental_ingest(parsed, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", usual)
+    assert len([f for f in os.listdir(os.path.join(scratch, "out", "dob_partition=19700101")) if f.endswith(".parquet")]) > 1
+    assert store.read_valid(spark, os.path.join(scratch, "out")).count() == 3000
