@@ -1,4 +1,5 @@
-"""Re-routing quarantined records under a relaxed schema."""
+"""Getting back what quarantined records still hold: re-routing them under a relaxed schema, and reading
+broken ones up to their fault."""
 
 from __future__ import annotations
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonflow.functions.records import parse_records
-from jsonflow.operators.routing import filter_corrupt
+from jsonflow.functions.salvage import salvaged_records
 from jsonflow.functions.schemas import CORRUPT_COL, PERSON_SCHEMA
+from jsonflow.operators.routing import filter_corrupt, outcome_class
 from jsonflow.plans.ingest import backfill
 from jsonflow.plans.person_feed import parsed_person_feed
 from jsonflow.session import new_work_dir
@@ -77,3 +79,23 @@ def reparse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         "line_id", "elem", F.lit("corrupt").alias("route"), *[F.lit(None).cast("string").alias(f) for f in fields], F.col(CORRUPT_COL).alias("raw_line")
     )
     return recovered.unionByName(still)
+
+
+def salvage(broken: DataFrame, schema: T.StructType = PERSON_SCHEMA, raw_col: str = CORRUPT_COL, keys: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The fields that can still be read from malformed lines: one row for each object with any.
+
+    A text is read up to its end or its first fault, and every member that was whole by then counts.
+    ``elem`` is the object's index in an outer array, else 0; ``is_whole`` tells whether the object's end was
+    read; ``raw_line`` is the unchanged text. Fields follow the ordinary parse; a wrongly shaped one is NULL.
+    NULL texts give no row; repeated lines are read each.
+    """
+    found = broken.select(*keys, F.col(raw_col).alias("raw_line"), F.inline(salvaged_records(F.col(raw_col))))
+    parsed = parse_records(found, schema, corrupt_col=REPARSE_ERROR).drop(REPARSE_ERROR)
+    fields = schema.fieldNames()
+    return parsed.dropna("all", subset=fields).select(*keys, "elem", *fields, "is_whole", "raw_line")
+
+
+def salvage_malformed_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What malformed person lines, such as lines cut off midway, still tell of people."""
+    parsed = parsed_person_feed(spark, tables_dir, keep_record=True)
+    return salvage(parsed.where(outcome_class() == "malformed").select("line_id", CORRUPT_COL))
