@@ -16,9 +16,10 @@ rules:
 from __future__ import annotations
 
 import sys
+from contextlib import contextmanager
 
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,11 +37,25 @@ INFERRED_SCHEMA = T.StructType([T.StructField("field_path", T.StringType()), T.S
 WHOLE_DECIMAL = r"(?<=[:\[,\s])(-?[0-9]+)\.0+(?=[\s,}\]])"
 
 
-def _read_type(text: str, at: int) -> tuple[object, int]:
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession):
+    """Let objects that repeat a key be read as variants, for jobs run meanwhile."""
+    previous = spark.conf.get(VARIANT_DUPLICATE_KEYS, None)
+    spark.conf.set(VARIANT_DUPLICATE_KEYS, "true")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(VARIANT_DUPLICATE_KEYS)
+        else:
+            spark.conf.set(VARIANT_DUPLICATE_KEYS, previous)
+
+
+def read_type(text: str, at: int) -> tuple[object, int]:
     """The type that starts at ``at`` in a variant schema, as text, [element] or {field: type}, and
     where it ends."""
     if text.startswith("ARRAY<", at):
-        inner, at = _read_type(text, at + 6)
+        inner, at = read_type(text, at + 6)
         return [inner], at + 1
     if text.startswith("OBJECT<", at):
         fields, at = {}, at + 7
@@ -53,7 +68,7 @@ def _read_type(text: str, at: int) -> tuple[object, int]:
             else:
                 end = text.index(":", at)
                 name = text[at:end]
-            fields[name], at = _read_type(text, end + 2)
+            fields[name], at = read_type(text, end + 2)
             at += 2 if text[at] == "," else 0
         return fields, at + 1
     end = at
@@ -62,12 +77,12 @@ def _read_type(text: str, at: int) -> tuple[object, int]:
     return text[at:end], end
 
 
-def _json_type(found: object) -> str:
+def json_type(found: object) -> str:
     """The JSON-inference type of a merged variant type."""
     if isinstance(found, dict):
-        return f"struct<{','.join(f'{name}:{_json_type(found[name])}' for name in sorted(found))}>"
+        return f"struct<{','.join(f'{name}:{json_type(found[name])}' for name in sorted(found))}>"
     if isinstance(found, list):
-        return f"array<{_json_type(found[0])}>"
+        return f"array<{json_type(found[0])}>"
     if found in ("BIGINT", "BOOLEAN"):
         return found.lower()
     if found.startswith("DECIMAL"):
@@ -81,7 +96,7 @@ def _field_paths(found: object, prefix: str = "") -> list[tuple[str, str]]:
         found = found[0]
     paths = []
     for name in sorted(found) if isinstance(found, dict) else ():
-        paths += [(prefix + name, _json_type(found[name])), *_field_paths(found[name], f"{prefix}{name}.")]
+        paths += [(prefix + name, json_type(found[name])), *_field_paths(found[name], f"{prefix}{name}.")]
     return paths
 
 
@@ -96,22 +111,15 @@ def inferred_fields(records: DataFrame, group_by: list[str] | None = None, recor
     objects = records.where(reads_as_object(F.col(record_col))).select(*group_by, F.from_json(text, "variant").alias("_v"))
     merged = objects.groupBy(*group_by).agg(F.expr("schema_of_variant_agg(_v)").alias("_schema"))
     checkpoint_root(spark)
-    previous = spark.conf.get(VARIANT_DUPLICATE_KEYS, None)
-    spark.conf.set(VARIANT_DUPLICATE_KEYS, "true")
-    try:
+    with repeated_keys_allowed(spark):
         merged = merged.checkpoint()
-    finally:
-        if previous is None:
-            spark.conf.unset(VARIANT_DUPLICATE_KEYS)
-        else:
-            spark.conf.set(VARIANT_DUPLICATE_KEYS, previous)
     return merged.select(*group_by, F.inline(_schema_rows("_schema")))
 
 
 @F.udf(returnType=T.ArrayType(INFERRED_SCHEMA), useArrow=False)
 def _schema_rows(schema: str | None) -> list[tuple[str, str]]:
     """The field rows of a merged schema; there is one schema per group, so plain Python will do."""
-    return _field_paths(_read_type(schema, 0)[0]) if schema else []
+    return _field_paths(read_type(schema, 0)[0]) if schema else []
 
 
 def declared_paths(declared_fields: DataFrame, schema_name: str | None = None) -> DataFrame:
