@@ -21,18 +21,17 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jsonflow.llm.common import documents, map_batches, stored
+from jsonflow.llm.common import documents, map_batches, on_workers, spare_name, stored
 from jsonflow.sources.tables import read_table
 
 WINDOW = 10
 #: What is sent to every worker at once; larger benchmarks are searched in parts.
-#: At this size their phrases take a few hundred megabytes.
-MOST_BENCHMARK_CHARACTERS = 20_000_000
+#: At this size their phrases take some 40 megabytes in each.
+MOST_BENCHMARK_CHARACTERS = 4_000_000
 #: Letters and digits, and all characters outside ASCII, make words; A-Z count as a-z.
 FOLD = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 SAMPLE = 8
@@ -216,18 +215,19 @@ def search_benchmark(texts: DataFrame, items: DataFrame, finish: Callable[[pa.Re
     A benchmark too large to be sent at once is searched part by part, each result stored, so that
     the driver and the workers hold one part at a time.
     """
-    context, items = texts.sparkSession.sparkContext, items.select("item_id", "text")
+    spark, items = texts.sparkSession, items.select("item_id", "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size <= MOST_BENCHMARK_CHARACTERS:
-        sent = context.broadcast(Benchmark([tuple(r) for r in items.collect()]))
-        return map_batches(texts, lambda batch: finish(batch, sent.value.search(batch.column("text").to_pylist())), schema)
+        sent = on_workers(spark, Benchmark([tuple(r) for r in items.collect()]))
+        return map_batches(texts, lambda batch: finish(batch, sent().search(batch.column("text").to_pylist())), schema)
 
-    rows = stored(texts.withColumn("_row", F.monotonically_increasing_id()), "benchmark-texts")
+    key = spare_name(texts, "_row")
+    rows = stored(texts.withColumn(key, F.monotonically_increasing_id()), "benchmark-texts")
     hits = []
     for part in parts_of(map(tuple, items.repartition(1 + size // MOST_BENCHMARK_CHARACTERS).toLocalIterator()), MOST_BENCHMARK_CHARACTERS):
-        hits.append(stored(_hits(rows.select("_row", "text"), context.broadcast(Benchmark(part))), "benchmark-part"))
+        hits.append(stored(_hits(rows.select(F.col(key).alias("_row"), "text"), on_workers(spark, Benchmark(part))), "benchmark-part"))
     together = [F.flatten(F.collect_list(name)).alias(name) for name in ("_starts", "_ends", "_items")]
-    found = rows.join(reduce(DataFrame.union, hits).groupBy("_row").agg(*together), "_row", "left")
+    found = rows.join(reduce(DataFrame.union, hits).groupBy(F.col("_row").alias(key)).agg(*together), key, "left")
 
     def merge(batch: pa.RecordBatch) -> dict:
         columns = [batch.column(name).to_pylist() for name in ("text", "_starts", "_ends", "_items")]
@@ -236,11 +236,11 @@ def search_benchmark(texts: DataFrame, items: DataFrame, finish: Callable[[pa.Re
     return map_batches(found, merge, schema)
 
 
-def _hits(rows: DataFrame, sent: Broadcast) -> DataFrame:
+def _hits(rows: DataFrame, sent: Callable[[], Benchmark]) -> DataFrame:
     """The rows with a phrase of one part of a benchmark: where their spans start and end, and the items."""
 
     def search(batch: pa.RecordBatch) -> dict:
-        found = [(row, spans, names) for row, (_, spans, names) in zip(batch.column("_row").to_pylist(), sent.value.search(batch.column("text").to_pylist())) if names]
+        found = [(row, spans, names) for row, (_, spans, names) in zip(batch.column("_row").to_pylist(), sent().search(batch.column("text").to_pylist())) if names]
         return {
             "_row": [row for row, _, _ in found],
             "_starts": [spans[:, 0].tolist() for _, spans, _ in found],
@@ -289,10 +289,11 @@ def without_words(text: str, spans: list) -> str:
 
 def remove_benchmark_phrases(texts: DataFrame, items: DataFrame) -> DataFrame:
     """``texts`` with every benchmark phrase cut out of ``text``; all rows and columns stay."""
+    names = texts.columns
 
     def cut(batch: pa.RecordBatch, found: list[Found]) -> dict:
         cleaned = [without_words(v, spans.tolist()) if len(spans) else v for v, (_, spans, _) in zip(batch.column("text").to_pylist(), found)]
-        return {name: batch.column(name) for name in batch.schema.names} | {"text": cleaned}
+        return {name: batch.column(name) for name in names} | {"text": cleaned}
 
     return search_benchmark(texts, items, cut, texts.schema)
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -82,6 +83,27 @@ def bounded_sample(labelled: DataFrame, texts: DataFrame, size: int) -> list:
     return texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
 
 
+def on_workers(spark: SparkSession, value: object) -> Callable[[], object]:
+    """A function that gives tasks a broadcast ``value``, such as a model, also where workers lack this
+    package: the value is sent with the code of its classes. A task unpacks it once and lets go of it."""
+    sent, unpacked = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get() -> object:
+        if not unpacked:
+            unpacked.append(cloudpickle.loads(sent.value))
+        return unpacked[0]
+
+    return get
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def worker_store(name: str) -> dict:
     """A dictionary that lives as long as the Python worker, which Spark reuses between tasks."""
     module = sys.modules.setdefault("_jsonflow_worker_store", types.ModuleType("_jsonflow_worker_store"))

@@ -8,22 +8,19 @@ known language, if it is much farther from that centroid than training texts are
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jsonflow.llm.common import map_batches
+from jsonflow.llm.common import map_batches, on_workers
 from jsonflow.llm.ngrams import SparseRow, dense_blocks, hashed_ngrams, sparse_unit_rows, term_counts, unit_rows
 from jsonflow.sources.tables import read_table
 
 UNKNOWN = "und"
 SIZE = 8192
-LETTER = re.compile(r"[^\W\d_]")
-#: The same characters for Spark.
-SPARK_LETTER = r"[\p{L}\p{Nl}\p{No}]"
+#: Letters for Spark; Python's ``str.isalpha`` knows the same.
+LETTER = r"\p{L}"
 #: Rows are ordered by hashes from 0 to below this number.
 HASHES = 2**52
 #: Lower case for A-Z; other ASCII characters than letters count as spaces.
@@ -82,54 +79,55 @@ class LanguageModel:
         return np.concatenate(names), np.concatenate(cosines).clip(0, 1), np.concatenate(near)
 
 
-def train_language_model(texts: DataFrame, sample: int = 3000, least: int = 300) -> LanguageModel:
+def train_language_model(texts: DataFrame, sample: int = 3000, least: int = 300) -> LanguageModel | None:
     """A model of the ``lang`` values of ``texts``, from about ``sample`` labelled rows.
 
     Every language has an equal share, and about ``least`` rows at any rate; one with fewer rows gives
     them all. So rare languages are learnt too, however large the table is. Rows are taken in the order
-    of a hash, repeats once. Rows with a null language or without a letter teach nothing. Fails if no
-    row is left.
+    of a hash, repeats once. Rows with a null language or without a letter teach nothing. If no row is
+    left there is no model.
     """
     order = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(HASHES - 1))
-    known = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(SPARK_LETTER)).select("lang", order.alias("at"), "text")
+    known = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("lang", order.alias("at"), "text")
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("at").alias("n")).collect()
     if not sizes:
-        raise ValueError("no text with a known language to learn from")
+        return None
     share = max(least, sample // len(sizes))
     ends = texts.sparkSession.createDataFrame([(r["lang"], int(HASHES * min(1, share / r["n"]))) for r in sizes], "lang string, end long")
     chosen = known.join(F.broadcast(ends), "lang").where("at < end").select("lang", "at", "text").distinct()
     return LanguageModel([(r["text"], r["lang"]) for r in chosen.orderBy("lang", "at").collect()])
 
 
-def _judge(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _judge(model: LanguageModel | None, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Language, cosine and whether it is rejected, for each text."""
-    names, cosine, near = model.nearest(texts)
-    letters = np.array([bool(LETTER.search(t or "")) for t in texts])
+    names, cosine, near = model.nearest(texts) if model else (np.full(len(texts), UNKNOWN), np.zeros(len(texts)), np.ones(len(texts), bool))
+    letters = np.array([any(map(str.isalpha, t or "")) for t in texts])
     return np.where(letters, names, UNKNOWN), np.where(letters, cosine, 0.0), ~(letters & near)
 
 
-def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(texts: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` for each text.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected. All other rows get the
-    nearest language, also those rejected for their distance. Repeats are judged each; columns other
+    nearest language, also those rejected for their distance. Without a model all are ``und``, and only
+    those without a letter are rejected. Repeats are judged each; columns other
     than ``doc_id`` and ``text`` are left out.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(model)
+    sent = on_workers(texts.sparkSession, model)
 
     def identify(batch: pa.RecordBatch) -> dict:
-        names, score, rejected = _judge(sent.value, batch.column("text").to_pylist())
+        names, score, rejected = _judge(sent(), batch.column("text").to_pylist())
         return {"doc_id": batch.column("doc_id"), "lang_pred": names.tolist(), "score": score, "rejected": rejected}
 
     return map_batches(texts.select("doc_id", "text"), identify, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
-def keep_known_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def keep_known_languages(texts: DataFrame, model: LanguageModel | None) -> DataFrame:
     """The rows of ``texts`` that :func:`identify_languages` doesn't reject, with all their columns."""
-    sent = texts.sparkSession.sparkContext.broadcast(model)
+    sent = on_workers(texts.sparkSession, model)
 
     def keep(batch: pa.RecordBatch) -> dict:
-        kept = batch.filter(pa.array(~_judge(sent.value, batch.column("text").to_pylist())[2]))
+        kept = batch.filter(pa.array(~_judge(sent(), batch.column("text").to_pylist())[2]))
         return dict(zip(kept.schema.names, kept.columns))
 
     return map_batches(texts, keep, texts.schema)

@@ -32,7 +32,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task
 
 def cut_documents(texts: DataFrame, path: str, size: int) -> DataFrame:
     """A row for each piece of each document. ``nth`` counts the pieces of one length in a task."""
-    table = piece_table_on_workers(texts.sparkSession, path)
+    table = piece_table_on_workers(texts.sparkSession, path, by_piece=False)
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     seen: dict[int, int] = defaultdict(int)
 

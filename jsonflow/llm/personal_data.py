@@ -8,8 +8,6 @@ also depends on words such as "call" shortly before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,25 +119,30 @@ def find_personal_data(texts: DataFrame) -> DataFrame:
     )
 
 
-def _shown(kind: str) -> Callable[[Column], Column]:
-    """What masking leaves of a (before, match) pair."""
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind. Of spans that overlap, the first names them all."""
+    part = F.transform(spans, lambda s: F.split(s, ":"))
+    ordered = F.array_sort(F.transform(part, lambda p: F.struct(p[1].cast("int").alias("start"), (-p[2].cast("int")).alias("end"), p[0].alias("kind"))))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def shown(part: Column) -> Column:
-        counts = F.coalesce(_confirmed(kind, part["match"], part["before"]), F.lit(False))
-        return F.concat(part["before"], F.when(counts, F.lit(f"[{kind.upper()}]")).otherwise(F.coalesce(part["match"], F.lit(""))))
+    def step(state: Column, span: Column) -> Column:
+        before = F.substr(text, state["at"] + 1, span["start"] - state["at"])
+        shown = F.array_append(state["parts"], F.concat(before, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+        return F.struct(F.greatest(state["at"], -span["end"]).alias("at"), F.when(span["start"] >= state["at"], shown).otherwise(state["parts"]).alias("parts"))
 
-    return shown
+    return F.aggregate(ordered, begin, step, lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(text, state["at"] + 1)))
 
 
 def mask_personal_data(texts: DataFrame) -> DataFrame:
     """``texts`` with each piece of personal data in ``text`` replaced by its kind in brackets, such as
-    ``[EMAIL]``. All rows and other columns stay; null texts stay null."""
-    columns, masked = texts.columns, texts.withColumn("_has_digit", F.col("text").rlike("[0-9]"))
-    for kind in PATTERNS:
-        name = f"_{kind}_parts"
-        masked = masked.withColumn(name, _parts(kind, F.col("text"), F.col("_has_digit")))
-        masked = masked.withColumn("text", F.when(F.size(name) > 1, F.array_join(F.transform(name, _shown(kind)), "")).otherwise(F.col("text"))).drop(name)
-    return masked.select(*columns)
+    ``[EMAIL]``. All kinds are searched in the original text, and what they find is merged where it
+    overlaps, so nothing of a span is left. All rows and other columns stay; null texts stay null."""
+    text = F.col("row.text")
+    rows = texts.select(F.struct(*texts.columns).alias("row")).withColumn("has_digit", text.rlike("[0-9]"))
+    parts = rows.select("row", *[_parts(kind, text, F.col("has_digit")).alias(kind) for kind in PATTERNS])
+    spans = parts.select("row", F.concat(*[_spans(kind, F.col(kind)) for kind in PATTERNS]).alias("spans"))
+    masked = F.when(F.size("spans") > 0, _masked(text, F.col("spans"))).otherwise(text)
+    return spans.select(*[masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in texts.columns])
 
 
 def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

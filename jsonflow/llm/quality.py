@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jsonflow.llm.common import bounded_sample, documents, map_batches
+from jsonflow.llm.common import bounded_sample, documents, map_batches, on_workers
 from jsonflow.llm.ngrams import hashed_ngrams, inverse_document_frequency, term_counts, unit_rows
 from jsonflow.sources.tables import read_table
 
@@ -60,26 +60,26 @@ class QualityModel:
         return np.concatenate(scores).astype("float64").clip(0, 1)
 
 
-def train_quality_model(texts: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
+def train_quality_model(texts: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel | None:
     """A model of ``labels.quality`` from about ``sample`` labelled documents. Null labels teach
-    nothing. Fails if no labelled document is left."""
+    nothing. If no labelled document is left there is no model."""
     known = labels.select("doc_id", "quality").where(F.col("quality").isNotNull())
     rows = bounded_sample(known, texts.select("doc_id", "text"), sample)
-    if not rows:
-        raise ValueError("no labelled document to learn from")
-    return QualityModel([(r["text"], r["quality"]) for r in rows])
+    return QualityModel([(r["text"], r["quality"]) for r in rows]) if rows else None
 
 
-def score_quality(texts: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
+def score_quality(texts: DataFrame, model: QualityModel | None, threshold: float = 0.7) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher: better) and ``predicted`` (1 from ``threshold`` on).
 
-    Null and empty texts are scored as texts without any term. Repeats are scored each; other
+    Null and empty texts are scored as texts without any term; without a model every text scores 0.5. Repeats are scored each; other
     columns than ``doc_id`` and ``text`` are left out.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(model)
+    sent = on_workers(texts.sparkSession, model)
+
+    model_known = model is not None
 
     def score(batch: pa.RecordBatch) -> dict:
-        scores = sent.value.score(batch.column("text").to_pylist())
+        scores = sent().score(batch.column("text").to_pylist()) if model_known else np.full(batch.num_rows, 0.5)
         return {"doc_id": batch.column("doc_id"), "score": scores, "predicted": (scores >= threshold).astype("int32")}
 
     return map_batches(texts.select("doc_id", "text"), score, "doc_id long, score double, predicted int")

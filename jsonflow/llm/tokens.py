@@ -18,6 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ class PieceTable(dict):
 
     def __init__(self, spec: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.spec = spec
         described = json.loads(spec)
         self.special = [t["content"] for t in described["added_tokens"]]
         splitter, model = described.get("pre_tokenizer") or {}, described["model"]
@@ -70,13 +71,23 @@ class PieceTable(dict):
             of = byte_of_character()
             ranks = {bytes(of[c] for c in token): i for token, i in model["vocab"].items() if token not in self.special}
             self.ranked = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        size = self.tokenizer.get_vocab_size()
-        self.opens_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's tokenizer, read only when needed, as it takes tens of megabytes."""
+        return Tokenizer.from_str(self.spec)
+
+    @cached_property
+    def opens_word(self) -> np.ndarray:
+        return np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(self.tokenizer.get_vocab_size())])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, encoded at once."""
         if self.ranked and not any(s in text for s in self.special):
-            return self.ranked.encode_to_numpy(text, disallowed_special=())
+            try:
+                return self.ranked.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # a run of about a million spaces is too much for its pattern
+                pass
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def __missing__(self, piece: str) -> bytes:
@@ -123,11 +134,12 @@ def frequent_pieces(spec: str) -> dict[str, bytes]:
     return {w[1:]: table.encode(w).tobytes() for w in words if CUT.match("." + w[:2], 1) and len(w.split()) == 1 and "�" not in w}
 
 
-def piece_table_on_workers(spark: SparkSession, path: str):
-    """A function that gives a worker its :class:`PieceTable` for the tokenizer file ``path``."""
+def piece_table_on_workers(spark: SparkSession, path: str, by_piece: bool = True):
+    """A function that gives a worker its :class:`PieceTable` for the tokenizer file ``path``. Frequent
+    pieces are sent only if texts will be looked up ``by_piece``."""
     with open(path, encoding="utf-8") as file:
         spec = file.read()
-    sent = spark.sparkContext.broadcast((spec, frequent_pieces(spec)))
+    sent = spark.sparkContext.broadcast((spec, frequent_pieces(spec) if by_piece else {}))
 
     def table() -> PieceTable:
         kept = worker_store("piece tables")
@@ -135,7 +147,7 @@ def piece_table_on_workers(spark: SparkSession, path: str):
         key = hash(spec)
         if key not in kept:
             kept[key] = PieceTable(spec)
-            kept[key].frequent = frequent
+        kept[key].frequent = frequent
         return kept[key]
 
     return table

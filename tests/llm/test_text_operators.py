@@ -236,8 +236,7 @@ def test_learned_operators_on_odd_rows(spark, odd_texts):
     assert kept.columns == odd_texts.columns and kept.where("doc_id < 5").count() == 0
     judge = quality.QualityModel([("A plain line of words.", 1), ("x x x x x x", 0)])
     assert quality.score_quality(odd_texts, judge).where("score between 0 and 1").count() == len(ODD) + 2
-    with pytest.raises(ValueError):
-        language.train_language_model(spark.createDataFrame([], "doc_id long, text string, lang string"))
+    assert language.train_language_model(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
 
 
 def test_rare_languages_are_learnt(spark):
