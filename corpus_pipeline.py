@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonflow.llm.benchmark_index import remove_benchmark_phrases
-from jsonflow.llm.common import stored
+from jsonflow.llm.common import spare_name, stored
 from jsonflow.llm.language import keep_known_languages, train_language_model
 from jsonflow.llm.ngram_join import link_near_duplicates
 from jsonflow.llm.packing import pack_documents
@@ -29,9 +29,12 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    copies = link_near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, whatever their ids: rows are told apart by their place
+    in the stored table ``docs``, so that copies without an id, or with the same one, go too."""
+    place = spare_name(docs, "place")
+    rows = docs.withColumn(place, F.monotonically_increasing_id())
+    copies = link_near_duplicates(rows.select(F.col(place).alias("doc_id"), "text")).where("component_id != doc_id")
+    return rows.join(copies.select(F.col("doc_id").alias(place)), place, "left_anti").select(*docs.columns)
 
 
 def cut_benchmark_phrases(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
