@@ -35,6 +35,8 @@ MOST_BENCHMARK_CHARACTERS = 4_000_000
 #: Letters and digits, and all characters outside ASCII, make words; A-Z count as a-z.
 FOLD = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 SAMPLE = 8
+#: Texts indexed together at most; every index is searched for all phrases.
+SHARD = 10_000
 #: Of a text: its number of words, the merged spans [start, end) of words inside phrases, and their items.
 Found = tuple[int, np.ndarray, set]
 
@@ -219,7 +221,7 @@ def search_benchmark(texts: DataFrame, items: DataFrame, finish: Callable[[pa.Re
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size <= MOST_BENCHMARK_CHARACTERS:
         sent = on_workers(spark, Benchmark([tuple(r) for r in items.collect()]))
-        return map_batches(texts, lambda batch: finish(batch, sent().search(batch.column("text").to_pylist())), schema)
+        return map_batches(texts, lambda batch: finish(batch, sent().search(batch.column("text").to_pylist())), schema, SHARD)
 
     key = spare_name(texts, "_row")
     rows = stored(texts.withColumn(key, F.monotonically_increasing_id()), "benchmark-texts")
@@ -248,7 +250,7 @@ def _hits(rows: DataFrame, sent: Callable[[], Benchmark]) -> DataFrame:
             "_items": [sorted(names) for _, _, names in found],
         }
 
-    return map_batches(rows, search, "_row long, _starts array<long>, _ends array<long>, _items array<string>")
+    return map_batches(rows, search, "_row long, _starts array<long>, _ends array<long>, _items array<string>", SHARD)
 
 
 def find_benchmark_phrases(texts: DataFrame, items: DataFrame) -> DataFrame:

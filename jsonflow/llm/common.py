@@ -36,18 +36,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
-    """``df`` with ``step`` applied to each Arrow batch; ``step`` returns the new columns by name.
-    Columns of the batch may be returned as they are."""
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: str | StructType, rows: int = 2000) -> DataFrame:
+    """``df`` with ``step`` applied to Arrow batches of up to ``rows`` rows; ``step`` returns the new columns
+    by name. Columns of the batch may be returned as they are. Fewer rows at once take less memory, which
+    Python workers then keep for as long as Spark reuses them."""
     fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
-            if batch.num_rows:
-                columns = step(batch)
+        for whole in batches:
+            for at in range(0, whole.num_rows, rows):
+                columns = step(whole.slice(at, rows))
                 columns = [c if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in arrow]
                 yield pa.RecordBatch.from_arrays(columns, arrow.names)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, fields)
 
