@@ -4,11 +4,10 @@ Both are Parquet directories written with dynamic partition overwrite, keyed by
 replaying a batch (after a crash, or because a micro-batch callback runs at least once)
 replaces exactly what that batch wrote before and nothing else.
 
-The valid table is partitioned by dob. Partition values cannot hold every string faithfully (an
-empty string and NULL share one directory, and Spark would infer numbers), so the directory
-value ``dob_partition`` is a copy and ``dob`` itself stays a data column: reads return the
-original text exactly. Readers of a few dobs pass them to :func:`read_valid`, which then opens only
-their directories.
+The valid table is partitioned by dob. The directory value ``dob_partition`` is the dob itself, marked where
+a directory can't hold it as it is (see :func:`partition_value`), so that reads compute ``dob`` from it and
+any filter on ``dob``, also in SQL, opens only the directories that match. Long values are stored under a
+digest; they are read from the data column instead.
 """
 
 from __future__ import annotations
@@ -32,9 +31,25 @@ FILE_KEYS = [T.StructField("source_file", T.StringType()), T.StructField("line_n
 MAX_PARTITION_BYTES = 64
 
 
+#: What Spark names the directory of NULL.
+NULL_DIRECTORY = "__HIVE_DEFAULT_PARTITION__"
+MARK, DIGEST_MARK = "~", "~#"
+
+
 def partition_value(value: F.Column) -> F.Column:
-    """The directory value for a string of any length."""
-    return F.when(F.octet_length(value) <= MAX_PARTITION_BYTES, value).when(value.isNotNull(), F.concat(F.lit("sha256-"), F.sha2(value, 256)))
+    """The directory value for a string of any length. Values that directories can't tell from NULL, and
+    those that start with the mark, get a mark in front; long ones are replaced by a marked digest."""
+    marked = (value == "") | (value == NULL_DIRECTORY) | value.startswith(MARK)
+    short = F.when(marked, F.concat(F.lit(MARK), value)).otherwise(value)
+    return F.when(F.octet_length(value) <= MAX_PARTITION_BYTES, short).when(value.isNotNull(), F.concat(F.lit(DIGEST_MARK), F.sha2(value, 256)))
+
+
+def with_dob_from_partition(rows: DataFrame) -> DataFrame:
+    """``rows`` of the stored table with ``dob`` taken from the directory value, but for long dobs."""
+    partition = F.col(DOB_PARTITION)
+    is_digest = F.coalesce(partition.startswith(DIGEST_MARK), F.lit(False))
+    dob = F.when(partition.startswith(MARK), F.substring(partition, 2, MAX_PARTITION_BYTES)).otherwise(partition)
+    return rows.where(~is_digest).withColumn("dob", dob).unionByName(rows.where(is_digest))
 
 
 def gathered(df: DataFrame, column: str, max_partitions: int | None = None) -> DataFrame:
@@ -113,15 +128,15 @@ def stored_schema(record_schema: T.StructType = PERSON_SCHEMA, keys: list[T.Stru
 
 def read_valid(spark: SparkSession, path: str, record_schema: T.StructType = PERSON_SCHEMA, dobs: list[str] | None = None, keys: list[T.StructField] = ROW_KEYS) -> DataFrame:
     """The stored valid table under the declared schema: row keys then record fields in declared
-    order, dob as the original string (NULL kept). With ``dobs``, only those dates are read, from
-    their own directories. An absent table reads as empty."""
+    order, dob as the original string (NULL kept). Filters on dob open only the directories that match;
+    ``dobs`` is such a filter. An absent table reads as empty."""
     cols = [f.name for f in keys] + record_schema.fieldNames()
     if not path_exists(spark, path):
         return spark.createDataFrame([], T.StructType(keys + list(record_schema.fields)))
     with grouped_listing(spark):
-        rows = spark.read.schema(stored_schema(record_schema, keys)).parquet(path)
+        rows = with_dob_from_partition(spark.read.schema(stored_schema(record_schema, keys)).parquet(path))
     if dobs is not None:
-        rows = rows.where(F.col(DOB_PARTITION).isin([partition_value(F.lit(d)) for d in dobs]) & F.col("dob").isin(dobs))
+        rows = rows.where(F.col("dob").isin(dobs))
     return rows.select(*cols)
 
 

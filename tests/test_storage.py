@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jsonflow.functions.records import parse_lines
 from jsonflow.functions.schemas import PERSON_SCHEMA
@@ -24,6 +25,8 @@ LINES = [
     "ünïcødé ✓ {",
 ]
 
+PERSON_SCHEMA_WITH_KEYS = T.StructType(store.ROW_KEYS + list(PERSON_SCHEMA.fields))
+
 
 @pytest.fixture()
 def parsed(spark):
@@ -151,3 +154,21 @@ def test_recovered_rows_join_the_rows_that_are_there(spark, parsed, scratch):
     after = [r.line_id for r in store.read_valid(spark, valid).collect()]
     assert sorted(after) == sorted(before | {50})
     assert [(r.dob, r.appointments_text) for r in recovery.recovered_rows(spark, valid).collect()] == [("19700101", "x")]
+
+
+def test_sql_on_dob_opens_only_matching_directories(spark, scratch):
+    from jsonflow.operators.sql import sql_over
+
+    dobs = ["19700101", "0101", "1.0", " x ", "", None, "~", "~#a", "%20=/", "__HIVE_DEFAULT_PARTITION__", "é" * 40, "19700102"]
+    rows = [(i, 0, None, None, None, None, dob, None) for i, dob in enumerate(dobs)]
+    path = os.path.join(scratch, "valid")
+    store.write_valid(spark.createDataFrame(rows, PERSON_SCHEMA_WITH_KEYS), path, 0)
+    people = store.read_valid(spark, path)
+    assert {r.line_id: r.dob for r in people.collect()} == dict(enumerate(dobs))
+    for i, dob in enumerate(dobs):
+        if dob is not None:
+            assert [r.line_id for r in people.where(F.col("dob") == dob).collect()] == [i]
+    one = sql_over(people, "people", "SELECT line_id FROM people WHERE dob = '19700101'")
+    scans = [line for line in one._jdf.queryExecution().executedPlan().toString().split("\n") if "PartitionFilters" in line]
+    assert scans and all("dob_partition" in line.split("PartitionFilters:")[1].split("PushedFilters")[0] for line in scans)
+    assert len({r.f for r in one.select(F.input_file_name().alias("f")).collect()}) == 1
