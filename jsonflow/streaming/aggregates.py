@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,6 +130,21 @@ def window_totals(spark, out_path: str) -> DataFrame:
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def first_of_each(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """The first row by ``order`` for each combination of ``by`` among rows that a task reads together.
+
+    Put before a shuffle to one task per key, it keeps a key that a large share of the rows has, such as a
+    placeholder person, from moving and gathering more than a few rows of each file.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = batch.select(list(dict.fromkeys([*by, *order]))).to_pandas().sort_values(order, kind="stable").drop_duplicates(by)
+            yield batch.take(pa.array(first.index.sort_values(), pa.int64()))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def dedup_within_watermark(
     valid: DataFrame,
     changelog_path: str,
@@ -148,8 +164,8 @@ def dedup_within_watermark(
     so a kept time can be dropped only where the feed promises a ``longest_delay_hours`` between
     writing and landing. The watermark is then on the landing time, which rises from file to file,
     so that no late file's rows are left out. Without such a promise every kept time stays in state.
-    Keys are hashed across tasks, and one key's rows of one micro-batch are processed together,
-    bounded by the batch size.
+    Keys are hashed across tasks. Of rows with the same key and event time only the first can be kept,
+    so the others are dropped before they move.
     """
     within = within_hours * MICROS_PER_HOUR
     needed = None if longest_delay_hours is None else within + longest_delay_hours * MICROS_PER_HOUR
@@ -160,6 +176,7 @@ def dedup_within_watermark(
         .withColumn("_event_us", F.unix_micros(F.col(event_col)))
         .drop("appointments")
     )
+    thinned = first_of_each(staged, [*keys, "_event_us"], list(order))
     in_fields = {f.name: f.dataType for f in staged.schema.fields}
     out_cols = list(keys) + carry + ["appointments_json"]
     out_schema = T.StructType([T.StructField(c, in_fields[c]) for c in out_cols])
@@ -193,7 +210,7 @@ def dedup_within_watermark(
             yield out[out_cols]
 
     deduped = (
-        (staged if needed is None else staged.withWatermark(landed_col, "1 hour"))
+        (thinned if needed is None else thinned.withWatermark(landed_col, "1 hour"))
         .groupBy(*keys)
         .applyInPandasWithState(keep_rows, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout if needed is None else GroupStateTimeout.EventTimeTimeout)
         .withColumn("appointments", F.from_json("appointments_json", "array<struct<name:string>>"))
@@ -240,7 +257,7 @@ def first_appearances(
 
     timed = valid.withColumn("_time_us", F.unix_micros(F.col(time_col)))
     firsts = (
-        timed.select(*cols)
+        first_of_each(timed.select(*cols), list(keys), list(order))
         .groupBy(*keys)
         .applyInPandasWithState(first_seen, _FIRST_SEEN_RAW, state_schema, "append", GroupStateTimeout.NoTimeout)
         .select("name", "dob", F.timestamp_micros("hour_us").alias("hour"))

@@ -256,3 +256,9 @@ def test_hot_dob_is_written_by_several_tasks(spark, scratch):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", usual)
     assert len([f for f in os.listdir(os.path.join(scratch, "out", "dob_partition=19700101")) if f.endswith(".parquet")]) > 1
     assert store.read_valid(spark, os.path.join(scratch, "out")).count() == 3000
+
+
+def test_repeats_of_a_person_are_dropped_before_they_move(spark):
+    rows = [(None if i % 2 else "a", "1", 2**60 + i, [{"name": "x"}]) for i in range(1000)]
+    people = spark.createDataFrame(rows, "name string, dob string, file_id long, appointments array<struct<name:string>>").coalesce(1)
+    assert sorted(aggregates.first_of_each(people, ["name", "dob"], ["file_id"]).select("file_id", "name").collect()) == [(2**60, "a"), (2**60 + 1, None)]
