@@ -2,10 +2,10 @@
 
 Two documents link when the Jaccard similarity of their sets of five-word shingles is at least 0.75.
 
-*Routing.* A set, put in a global order, is a path in a prefix tree. Under each of forty orders the
-first three shingles of a set name a branch near the root, and sets that share any branch may meet.
-Similar sets share a given branch with probability 0.42 or more, so a link is missed with a
-probability below one in a billion, while documents that only have a passage in common rarely meet.
+*Routing.* Min-hash banding decides which sets may meet: under each of forty orders, the first three shingles
+of a set make a band, and sets that share any band may meet. Similar sets share a given band with
+probability 0.42 or more, so a link is missed with a probability below one in a billion, while documents
+that only have a passage in common rarely meet.
 
 *Join.* Sets that may meet, directly or through others, form a group. In a group, shingles are
 ordered from the most common to the rarest, so that similar sets share long paths of the tree. Each
@@ -54,8 +54,8 @@ def shingles(hasher: WordHasher, text: str | None) -> np.ndarray:
     return np.unique(mixed(total + np.uint64(count)))
 
 
-def branches(found: np.ndarray) -> np.ndarray:
-    """The branches near the roots of the prefix trees that a set belongs to."""
+def bands(found: np.ndarray) -> np.ndarray:
+    """The bands of a set: sets that share one may meet."""
     if not len(found):
         return found
     ordered = found * FACTORS[:, None]
@@ -206,19 +206,19 @@ def link_near_duplicates(texts: DataFrame) -> DataFrame:
             "doc_id": batch.column("doc_id"),
             "n_shingles": [len(s) for s in found],
             "set_id": [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in found],
-            "branches": [branches(s).view("int64") for s in found],
+            "bands": [bands(s).view("int64") for s in found],
         }
 
     texts = texts.select("doc_id", "text")
-    sets = stored(map_batches(texts, describe, "doc_id long, n_shingles long, set_id binary, branches array<long>"), "sets")
+    sets = stored(map_batches(texts, describe, "doc_id long, n_shingles long, set_id binary, bands array<long>"), "sets")
     linkable = sets.where("doc_id is not null and set_id is not null")
     nodes = linkable.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"))
 
-    # Sets on one branch meet through its smallest node.
+    # Sets with a common band meet through its smallest node.
     first = linkable.join(nodes.withColumnRenamed("node", "doc_id").select("doc_id", "set_id"), ["doc_id", "set_id"])
-    on_branch = first.select(F.explode("branches").alias("branch"), F.col("doc_id").alias("node"))
-    smallest = on_branch.groupBy("branch").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    groups = connected_components(on_branch.join(smallest, "branch").select("a", F.col("node").alias("b")))
+    in_band = first.select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"))
+    smallest = in_band.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    groups = connected_components(in_band.join(smallest, "band").select("a", F.col("node").alias("b")))
 
     members = groups.join(nodes, "node").select("node", F.col("component").alias("group"), "size")
     large = stored(members.groupBy("group").agg(_blocks(F.sum("size")).alias("blocks")).where("blocks > 1"), "large-groups")
