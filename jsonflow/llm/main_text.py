@@ -3,7 +3,8 @@
 A page is cut into blocks of text at its block-level tags. Each block is described by its number of
 words and its link density (share of words inside links), those of its neighbours, and whether the
 innermost telling element around it marks an article or page furniture. A decision tree, trained on
-a small labelled table, tells which blocks are main text.
+a small labelled table, tells which blocks are main text. On pages without telling elements it goes by
+words and link densities alone.
 """
 
 from __future__ import annotations
@@ -44,8 +45,10 @@ FURNITURE_NAMES = frozenset(
     " newsletter-signup page-footer post-navigation primary-menu primary-nav promo-box related-articles related-content related-links related-posts related-stories right-sidebar share-bar share-buttons"
     " share-links sidebar-left sidebar-right site-footer site-header site-nav site-navigation skip-link social-icons social-links social-media social-share sponsored-content top-bar widget-area".split()
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-INVISIBLE = re.compile(r"""display\s*:\s*none|(?:^|\s)hidden(?:\s|=|/|$)""", re.IGNORECASE)
+#: An attribute's name and, if it has one, its value.
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+NAMING = ("class", "id", "role")
+INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -56,12 +59,22 @@ class Block(NamedTuple):
     keep: bool  # inside an element with the attribute that labels training pages
 
 
-def place_of(tag: str, attributes: str, around: int, in_article: bool) -> int:
+def attributes_of(text: str) -> dict[str, str]:
+    """The attributes in a start tag by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), value.strip("\"'"))
+    return found
+
+
+def place_of(tag: str, attributes: dict[str, str], around: int, in_article: bool) -> int:
     """Whether an element marks an article (1) or furniture (-1), else what is around it. Names don't
     make furniture of a whole page or of an article that is in no other."""
-    named = attributes and not (tag in ("html", "body", "main") or (tag == "article" and not in_article))
-    names = {n for value in NAMES.findall(attributes) for n in value.strip("\"'").lower().replace("_", "-").split()} if named else set()
-    if names & FURNITURE_NAMES or INVISIBLE.search(NAMES.sub(" ", attributes)) or (tag in FURNITURE_TAGS and not (tag == "header" and around == 1)):
+    if "hidden" in attributes or INVISIBLE.search(attributes.get("style", "")):
+        return -1
+    named = not (tag in ("html", "body", "main") or (tag == "article" and not in_article))
+    names = {n for key in NAMING if key in attributes for n in attributes[key].lower().replace("_", "-").split()} if named else set()
+    if names & FURNITURE_NAMES or (tag in FURNITURE_TAGS and not (tag == "header" and around == 1)):
         return -1
     return 1 if tag in ("article", "main") else around
 
@@ -114,7 +127,9 @@ def blocks_of(page: str | None) -> list[Block]:
             close()
             if tag in CONTAINERS:
                 if not closing:
-                    open_.append((tag, place_of(tag, piece[3], open_[-1][1], any(o[0] == "article" for o in open_)), open_[-1][2] or piece[3].endswith(" keep")))
+                    attributes = attributes_of(piece[3])
+                    place = place_of(tag, attributes, open_[-1][1], any(o[0] == "article" for o in open_))
+                    open_.append((tag, place, open_[-1][2] or "keep" in attributes))
                 elif any(tag == o[0] for o in open_):
                     while open_.pop()[0] != tag:
                         pass

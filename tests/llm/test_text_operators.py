@@ -293,6 +293,47 @@ def test_class_names_of_articles_are_no_furniture(spark):
     assert found == {1: f"Title {line} Source", 2: f"Title {line}", 3: f"{line} {line}", 4: f"Title {line}"}
 
 
+def test_stories_are_found_without_telling_tags(spark):
+    """Pages made up for the test: the same short texts are main text among paragraphs, and none among links."""
+    tree = main_text.train_tree(spark)
+
+    def used(node) -> set:
+        return {node[0]} | used(node[2]) | used(node[3]) if isinstance(node, tuple) else set()
+
+    assert {0, 2} <= used(tree) and used(tree) & {4, 6}  # words, place and a neighbour's link density
+    rng = random.Random(4)
+    right = total = 0
+    for _ in range(60):
+        def text(low, high):
+            return " ".join(rng.choices("sun rain wind snow cloud storm heat frost".split(), k=rng.randint(low, high)))
+
+        teasers = [(f"<p>{text(5, 30)}</p><p><a href='/x'>{text(3, 12)}</a></p>", 0) for _ in range(4)]
+        story = [(f"<p>{text(*rng.choice([(6, 20), (30, 90)]))}</p>", 1) for _ in range(8)]
+        parts = teasers[:2] + story + teasers[2:]
+        blocks = main_text.blocks_of("".join(f"<div{' keep' if keep else ''}>{part}</div>" for part, keep in parts))
+        hits = [main_text.is_main(tree, f) == b.keep for b, f in zip(blocks, main_text.features(blocks))]
+        right, total = right + sum(hits), total + len(hits)
+    assert right / total > 0.9
+
+
+def test_links_inside_articles_stay(spark):
+    tree = main_text.train_tree(spark)
+    for n in (1, 2, 4, 9, 30):
+        for m in (1, 4, 9, 30):
+            blocks = main_text.blocks_of(f"<article><p>{'word ' * n}</p><p><a href='/s'>{'link ' * m}</a></p><p>{'word ' * n}</p></article>")
+            assert all(main_text.is_main(tree, f) for f in main_text.features(blocks)), (n, m)
+
+
+def test_only_attributes_hide_elements(spark):
+    tree = main_text.train_tree(spark)
+    pages = [
+        "<article data-title='The hidden cost'><p>Kept.</p></article>", "<article title=\"a class='ad' hidden \"><p>Kept.</p></article>",
+        "<article data-hidden=no><p>Kept.</p></article>", "<article><p>Kept.</p><div HIDDEN><p>No.</p></div><div style='color:red; display: none'>No.</div><div hidden=''>No.</div></article>",
+    ]
+    df = spark.createDataFrame([(i, "u", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.text for r in main_text.extract_main_text(df, tree).collect()} == {"Kept."}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
