@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from jsonflow.functions.schemas import CORRUPT_COL, PERSON_SCHEMA
 from jsonflow.sinks import versions
-from jsonflow.sinks.store import BATCH_ID, DOB_PARTITION, ROW_KEYS, gathered, grouped_listing, partition_value, read_quarantine, stored_schema, with_dob_from_partition
+from jsonflow.sinks.store import BATCH_ID, DOB_PARTITION, ROW_KEYS, gathered, partition_value, read_quarantine, with_dob_from_partition
 
 KEYS = [f.name for f in ROW_KEYS]
 
@@ -51,21 +51,10 @@ def record_faults(expected: DataFrame, valid: DataFrame, quarantine: DataFrame)
     return per_record.select(*KEYS, fault.alias("fault"), "dobs").where(F.col("fault").isNotNull())
 
 
-def _valid_rows(spark: SparkSession, path: str, repaired_path: str, runs: list[int], record_schema: T.StructType) -> DataFrame:
-    """The valid table's rows as last repaired, with their directory values."""
-    fields = [f for f in stored_schema(record_schema) if f.name != BATCH_ID]
-    with grouped_listing(spark):
-        rows = spark.read.schema(T.StructType(fields)).parquet(path)
-    if not runs:
-        return rows
-    untouched = versions.of_dobs(rows, versions.newest_dobs(spark, repaired_path, runs), "left_anti")
-    return untouched.unionByName(versions.newest_rows(spark, repaired_path, runs, record_schema).drop(versions.RUN))
-
-
 def read_repaired(spark: SparkSession, valid_path: str, quarantine_path: str, repaired_path: str, record_schema: T.StructType = PERSON_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """The valid table and the quarantine as last repaired, in their usual columns."""
     runs = versions.finished_runs(spark, repaired_path).numbers
-    valid = with_dob_from_partition(_valid_rows(spark, valid_path, repaired_path, runs, record_schema)).select(*KEYS, *record_schema.fieldNames())
+    valid = with_dob_from_partition(versions.current_rows(spark, valid_path, repaired_path, runs, record_schema)).select(*KEYS, *record_schema.fieldNames())
     return valid, read_quarantine(spark, os.path.join(repaired_path, "quarantine", f"run={runs[-1]}") if runs else quarantine_path)
 
 
@@ -76,7 +65,7 @@ def repair_tables(spark: SparkSession, expected: DataFrame, valid_path: str, qua
     crash, the tables read as before the run, and the next run repairs them.
     """
     runs = versions.finished_runs(spark, repaired_path).numbers
-    stored = _valid_rows(spark, valid_path, repaired_path, runs, record_schema)
+    stored = versions.current_rows(spark, valid_path, repaired_path, runs, record_schema)
     _, quarantine = read_repaired(spark, valid_path, quarantine_path, repaired_path, record_schema)
     run = versions.next_run(spark, repaired_path)
     report = os.path.join(repaired_path, "faults", f"run={run}")
