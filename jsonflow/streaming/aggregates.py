@@ -223,9 +223,6 @@ def dedup_within_watermark(
 FIRST_SEEN_SCHEMA = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("dob", T.StringType()), T.StructField("hour", T.TimestampType())]
 )
-_FIRST_SEEN_RAW = T.StructType(
-    [T.StructField("name", T.StringType()), T.StructField("dob", T.StringType()), T.StructField("hour_us", T.LongType())]
-)
 
 
 def first_appearances(
@@ -239,30 +236,17 @@ def first_appearances(
 ) -> StreamingQuery:
     """Emit each key once, when first seen: the UTC hour of its earliest row by ``order``.
 
-    The seen-keys state is checkpointed, so a restart never reports a key twice. It grows with
-    the number of distinct keys, as the question requires.
+    A streaming aggregation with map-side partial minimums keeps the seen keys in the checkpoint, so a
+    restart never reports a key twice. Its state grows with the number of distinct keys, as the question
+    requires. Each micro-batch has one timestamp, also when replayed: a key is new if all its rows have the
+    same one.
     """
-    state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
-    cols = list(keys) + list(order) + ["_time_us"]
-
-    def first_seen(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values(list(order), kind="stable")
-        state.update((True,))
-        micros = int(rows["_time_us"].iloc[0])
-        yield pd.DataFrame({"name": [key[0]], "dob": [key[1]], "hour_us": [(micros // MICROS_PER_HOUR) * MICROS_PER_HOUR]})
-
-    timed = valid.withColumn("_time_us", F.unix_micros(F.col(time_col)))
-    firsts = (
-        first_of_each(timed.select(*cols), list(keys), list(order))
-        .groupBy(*keys)
-        .applyInPandasWithState(first_seen, _FIRST_SEEN_RAW, state_schema, "append", GroupStateTimeout.NoTimeout)
-        .select("name", "dob", F.timestamp_micros("hour_us").alias("hour"))
+    seen = valid.withColumn("_read_at", F.current_timestamp()).groupBy(*keys).agg(
+        F.min(F.struct(*order, F.col(time_col).alias("_time"))).alias("_first"), F.min("_read_at").alias("_since"), F.max("_read_at").alias("_until")
     )
-    writer = firsts.writeStream.outputMode("append").foreachBatch(lambda b, i: write_changelog(b, i, changelog_path))
+    hour = F.floor(F.unix_micros("_first._time") / MICROS_PER_HOUR) * MICROS_PER_HOUR
+    firsts = seen.where(F.col("_since") == F.col("_until")).select(*keys, F.timestamp_micros(hour).alias("hour"))
+    writer = firsts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changelog(b, i, changelog_path))
     return start(writer, checkpoint, available_now)
 
 

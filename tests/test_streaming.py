@@ -133,6 +133,20 @@ def test_first_appearances(spark, scratch):
     assert got == sorted([("a", "1", 5), (None, "1", 5), ("b", None, 6)], key=repr)
 
 
+def test_first_appearances_are_aggregated_without_a_python_call_per_person(spark, scratch):
+    watched, out, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    # Made-up people; the batch holds both files, and Ann's first line is in the one that landed later.
+    land(watched, 2, 0, ['{"name":"Ann"}', '{"name":"Bo"}'], 1)
+    land(watched, 1, 3, ['{"name":"Ann"}', '{"name":"Ann"}'], 2)
+    parsed = parse_lines(landing_stream(spark, watched), PERSON_SCHEMA, keep=["line_id", "file_id", "line_no", "landed_at"])
+    query = aggregates.first_appearances(filter_valid(parsed), out, ckpt)
+    run_to_end(query, 600)
+    hours = {r.file_id: r.landed_at.replace(minute=0, second=0, microsecond=0) for r in spark.read.parquet(watched).collect()}
+    firsts = read_changelog(spark, out, aggregates.FIRST_SEEN_SCHEMA).collect()
+    assert sorted((r.name, r.hour) for r in firsts) == [("Ann", hours[1]), ("Bo", hours[2])]
+    assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
 def test_nonempty_batches_and_console(spark, scratch):
     watched = os.path.join(scratch, "in")
     land(watched, 1, 0, ['{"name":"a"}'], 1)
