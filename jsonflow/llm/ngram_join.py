@@ -8,10 +8,11 @@ probability 0.42 or more, so a link is missed with a probability below one in a
 that only have a passage in common rarely meet.
 
 *Join.* Sets that may meet, directly or through others, form a group. In a group, shingles are
-ordered from the most common to the rarest, so that similar sets share long paths of the tree. Each
-set walks down the tree, counts its overlap with a shared path once for all sets below it, and turns
-back where the lengths that remain can't reach the similarity, or where all sets are already linked
-with it. Copies are therefore never expanded into pairs.
+ordered from the most common to the rarest, so that similar sets share long paths of the tree. A
+set is compared only with those that share one of its rarest shingles, as all similar ones do, and are
+not yet linked with it; its overlap with a shared path is counted once for all of them below it. Sets
+that merely have common shingles, such as a passage, are thus never compared, and copies are never
+expanded into pairs.
 
 Documents with equal sets are one node throughout. A group that is too large for one task is dealt
 into blocks. Each block is first joined with the first one, which mostly links the whole group. Two sets
@@ -75,10 +76,9 @@ class PrefixTree:
 
     def __init__(self, sets: list[np.ndarray]):
         order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
-        self.sets = sets
-        # Nodes: parent's depth, own depth, a set that runs through it, the set that ends in it, children.
-        self.start, self.stop, self.through, self.ends, self.children = [0], [0], [order[0]], [-1], [[]]
-        path, before = [0], None
+        # Nodes: parent, parent's depth, own depth, a set that runs through it.
+        self.parent, self.start, self.stop, self.through = [-1], [0], [0], [order[0]]
+        path, before, ends = [0], None, [0] * len(sets)
         for i in order:
             shared = 0
             if before is not None:
@@ -92,75 +92,79 @@ class PrefixTree:
             if self.stop[path[-1]] < shared:
                 # The sets part in the middle of a stretch: cut it in two.
                 upper = self._add(path[-1], self.start[last], shared, i)
-                self.children[path[-1]].remove(last)
-                self.children[upper].append(last)
-                self.start[last] = shared
+                self.parent[last], self.start[last] = upper, shared
                 path.append(upper)
             path.append(self._add(path[-1], shared, len(sets[i]), i))
-            self.ends[path[-1]] = i
+            ends[i] = path[-1]
             before = i
-        # The fewest and most shingles below each node; a set may end in the node itself.
-        self.least, self.most = [0] * len(self.start), [0] * len(self.start)
-        todo = [0]
-        down = []
-        while todo:
-            down.append(todo.pop())
-            todo += self.children[down[-1]]
-        for node in reversed(down):
-            below = [(self.stop[c] - self.start[c] + self.least[c], self.stop[c] - self.start[c] + self.most[c]) for c in self.children[node]]
-            if self.ends[node] >= 0:
-                below.append((0, 0))
-            self.least[node], self.most[node] = min(b[0] for b in below), max(b[1] for b in below)
+        self.stretches = [sets[i][a:b] for i, a, b in zip(self.through, self.start, self.stop)]
+        self.lengths = np.subtract(self.stop, self.start)
+        self.paths = [np.array(self._path(end)) for end in ends]
 
     def _add(self, parent: int, start: int, stop: int, through: int) -> int:
-        for column, value in ((self.start, start), (self.stop, stop), (self.through, through), (self.ends, -1), (self.children, [])):
+        for column, value in ((self.parent, parent), (self.start, start), (self.stop, stop), (self.through, through)):
             column.append(value)
-        self.children[parent].append(len(self.start) - 1)
         return len(self.start) - 1
 
+    def _path(self, node: int) -> list[int]:
+        path = []
+        while node > 0:
+            path.append(node)
+            node = self.parent[node]
+        return path
+
+    def overlaps(self, present: np.ndarray, with_sets: np.ndarray) -> np.ndarray:
+        """How many of the integers marked in ``present`` each of these sets has. A stretch that several
+        of them share is counted once."""
+        paths = [self.paths[i] for i in with_sets]
+        nodes, at = np.unique(np.concatenate(paths), return_inverse=True)
+        counts = sums(present[np.concatenate([self.stretches[n] for n in nodes])], self.lengths[nodes])
+        return sums(counts[at], [len(p) for p in paths])
+
+
+def sums(values: np.ndarray, lengths: np.ndarray | list[int]) -> np.ndarray:
+    """The sums of successive parts of ``values``, none of them empty."""
+    return np.add.reduceat(values, np.cumsum(lengths) - lengths, dtype="int64")
+
 
 def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     """For each of the distinct, non-empty ``sets`` the first one that it is linked with, also through others."""
     _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(counts), "int64")
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-    sets = [np.sort(part) for part in np.split(rank[numbers], np.cumsum([len(s) for s in sets])[:-1])]
-    tree, leader = PrefixTree(sets), list(range(len(sets)))
-    settled = list(tree.ends)  # a set below each node whose sets are all linked, else -1
-    for node in range(len(settled)):
-        if tree.children[node]:
-            settled[node] = -1
-
-    def lead(i: int) -> int:
-        while leader[i] != i:
-            leader[i] = i = leader[leader[i]]
-        return i
-
-    present = np.zeros(len(counts), bool)
+    sizes = np.array([len(s) for s in sets])
+    sets = [np.sort(part) for part in np.split(rank[numbers], np.cumsum(sizes)[:-1])]
+    tree = PrefixTree(sets)
+
+    # Similar sets differ in so few shingles that they share one of the rarest of each.
+    rare = [s[-(len(s) * (100 - SIMILARITY) // 100 + 1) :] for s in sets]
+    shingle = np.concatenate(rare)
+    order = np.argsort(shingle, kind="stable")
+    having = np.split(np.repeat(np.arange(len(sets)), [len(r) for r in rare])[order], np.searchsorted(shingle[order], np.arange(1, len(counts))))
+
+    group = np.arange(len(sets))
+    settled = np.zeros(len(counts), bool)  # rare shingles whose sets are all linked
+    present, meets = np.zeros(len(counts), bool), np.zeros(len(sets), bool)
     for x, own in enumerate(sets):
-        present[own] = True
-        todo = [(0, 0)]
-        while todo:
-            node, overlap = todo.pop()
-            if settled[node] < 0:
-                below = {lead(settled[c]) if settled[c] >= 0 else -1 for c in tree.children[node]} | ({lead(tree.ends[node])} if tree.ends[node] >= 0 else set())
-                if len(below) == 1 and -1 not in below:
-                    settled[node] = below.pop()
-            if settled[node] >= 0 and lead(settled[node]) == lead(x):
-                continue
-            depth, along = tree.stop[node], sets[tree.through[node]]
-            overlap += int(np.count_nonzero(present[along[tree.start[node] : depth]]))
-            if tree.ends[node] >= 0 and 100 * overlap >= SIMILARITY * (len(own) + depth - overlap):
-                a, b = sorted((lead(x), lead(tree.ends[node])))
-                leader[b] = a
-            if tree.children[node]:
-                rest = len(own) - int(np.searchsorted(own, along[depth - 1], side="right")) if depth else len(own)
-                more = min(max(rest, tree.least[node]), tree.most[node])  # the length below that suits best
-                best = overlap + min(rest, more)
-                if 100 * best >= SIMILARITY * (len(own) + depth + more - best):
-                    todo += [(c, overlap) for c in tree.children[node]]
-        present[own] = False
-    return np.array([lead(i) for i in range(len(sets))])
+        open_ones = rare[x][~settled[rare[x]]]
+        if not len(open_ones):
+            continue
+        owners = [having[r] for r in open_ones]
+        every = np.concatenate(owners)
+        meets[every] = True
+        near = x + 1 + np.flatnonzero(meets[x + 1 :])
+        meets[every] = False
+        near = near[(group[near] != group[x]) & (100 * np.minimum(sizes[near], len(own)) >= SIMILARITY * np.maximum(sizes[near], len(own)))]
+        if len(near):
+            present[own] = True
+            shared = tree.overlaps(present, near)
+            present[own] = False
+            linked = group[near[100 * shared >= SIMILARITY * (len(own) + sizes[near] - shared)]]
+            if len(linked):
+                linked = np.append(linked, group[x])
+                group[np.isin(group, linked)] = linked.min()
+        settled[open_ones] = sums(group[every] != group[x], [len(o) for o in owners]) == 0
+    return group
 
 
 def _blocks(shingles: Column) -> Column:

@@ -147,6 +147,18 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, ngram_join.link_near_duplicates(df).collect())) == want
 
 
+def test_sets_with_a_common_passage_are_not_compared(monkeypatch):
+    rng = np.random.default_rng(1)
+    passage = np.arange(30, dtype="uint64")
+    sets = [np.concatenate([passage, own]) for own in np.unique(rng.integers(100, 1 << 60, (300, 20), "uint64"), axis=1)]
+    sets.append(np.append(sets[7][:-1], np.uint64(99)))
+    compared = []
+    overlaps = ngram_join.PrefixTree.overlaps
+    monkeypatch.setattr(ngram_join.PrefixTree, "overlaps", lambda tree, present, others: compared.extend(others) or overlaps(tree, present, others))
+    assert ngram_join.linked_groups(sets).tolist() == [*range(300), 7]
+    assert compared == [300]
+
+
 def test_near_duplicates_of_odd_rows(odd_texts):
     found = rows_of(ngram_join.link_near_duplicates(odd_texts))
     assert len(found) == len(ODD) + 2
