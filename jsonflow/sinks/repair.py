@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from jsonflow.functions.schemas import CORRUPT_COL, PERSON_SCHEMA
 from jsonflow.sinks import versions
-from jsonflow.sinks.store import BATCH_ID, DOB_PARTITION, ROW_KEYS, gathered, partition_value, read_quarantine, with_dob_from_partition
+from jsonflow.sinks.store import BATCH_ID, DOB_PARTITION, FINE_PARTITIONS, ROW_KEYS, gathered, partition_value, read_quarantine, with_dob_from_partition
 
 KEYS = [f.name for f in ROW_KEYS]
 
@@ -78,6 +78,6 @@ def repair_tables(spark: SparkSession, expected: DataFrame, valid_path: str, qua
     rows = expected.where(is_valid).select(*KEYS, *record_schema.fieldNames(), partition_value(F.col("dob")).alias(DOB_PARTITION))
     corrupt = expected.where(~is_valid).select(*KEYS, CORRUPT_COL, F.lit(0).cast("long").alias(BATCH_ID))
     corrupt.hint("rebalance").write.partitionBy(BATCH_ID).parquet(os.path.join(repaired_path, "quarantine", f"run={run}"))
-    versions.write_version(repaired_path, run, gathered(versions.of_dobs(rows, dobs), DOB_PARTITION), dobs)
+    versions.write_version(repaired_path, run, gathered(versions.of_dobs(rows, dobs), DOB_PARTITION, FINE_PARTITIONS), dobs)
     versions.finish_run(spark, repaired_path, run)
     return faults
