@@ -172,3 +172,21 @@ def test_sql_on_dob_opens_only_matching_directories(spark, scratch):
     scans = [line for line in one._jdf.queryExecution().executedPlan().toString().split("\n") if "PartitionFilters" in line]
     assert scans and all("dob_partition" in line.split("PartitionFilters:")[1].split("PushedFilters")[0] for line in scans)
     assert len({r.f for r in one.select(F.input_file_name().alias("f")).collect()}) == 1
+
+
+def test_a_large_one_time_write_makes_one_file_for_each_dob(spark, scratch):
+    # Shuffle partitions are far above the advised size here, as those of a large feed are.
+    conf = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40000"}
+    before = {name: spark.conf.get(name) for name in conf}
+    people = spark.range(0, 8000, 1, 8).selectExpr(
+        "id line_id", "0 elem", "sha2(string(id), 256) name", "'' job", "'' city", "'' state", "string(19700101 + id % 50) dob", "null appointments"
+    )
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        store.write_valid(people, os.path.join(scratch, "people"), 0, per_batch=False)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    files = [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".parquet")]
+    assert len(files) == 50
