@@ -145,6 +145,11 @@ def first_of_each(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame
     return rows.mapInArrow(thin, rows.schema)
 
 
+#: Groups that people are dealt over. A stream's checkpoint holds their state, so the number can't change later.
+PERSON_GROUPS = 1000
+PERSON_DIGITS = 32
+
+
 def dedup_within_watermark(
     valid: DataFrame,
     changelog_path: str,
@@ -160,12 +165,13 @@ def dedup_within_watermark(
     """Keep a row unless an earlier kept row with the same key has an event time at most
     ``within_hours`` before or after its own; rows are taken in ``order``.
 
-    State per key is the event times of its kept rows. A file may land any time after it was written,
+    State is the event times of each key's kept rows. A file may land any time after it was written,
     so a kept time can be dropped only where the feed promises a ``longest_delay_hours`` between
     writing and landing. The watermark is then on the landing time, which rises from file to file,
     so that no late file's rows are left out. Without such a promise every kept time stays in state.
-    Keys are hashed across tasks. Of rows with the same key and event time only the first can be kept,
-    so the others are dropped before they move.
+    Keys are hashed across tasks and taken in ``PERSON_GROUPS`` groups, each with one state, as a call of
+    Python for every person would take far longer than the comparison. Of rows with the same key and event
+    time only the first can be kept, so the others are dropped before they move.
     """
     within = within_hours * MICROS_PER_HOUR
     needed = None if longest_delay_hours is None else within + longest_delay_hours * MICROS_PER_HOUR
@@ -177,41 +183,44 @@ def dedup_within_watermark(
         .drop("appointments")
     )
     thinned = first_of_each(staged, [*keys, "_event_us"], list(order))
+    # Absent values are left out of the text, so NULL equals only NULL.
+    grouped = thinned.withColumn("_person", F.md5(F.to_json(F.struct(*keys)))).withColumn("_group", F.pmod(F.xxhash64("_person"), F.lit(PERSON_GROUPS)))
     in_fields = {f.name: f.dataType for f in staged.schema.fields}
     out_cols = list(keys) + carry + ["appointments_json"]
     out_schema = T.StructType([T.StructField(c, in_fields[c]) for c in out_cols])
-    state_schema = T.StructType([T.StructField("kept", T.ArrayType(T.LongType()))])
+    # One entry for each kept row: its person's digest, all in one text, and its event time.
+    state_schema = T.StructType([T.StructField("people", T.StringType()), T.StructField("kept", T.ArrayType(T.LongType()))])
 
     def keep_rows(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        kept = list(state.get[0]) if state.exists else []
+        people, times = state.get if state.exists else ("", [])
+        kept: dict[str, list[int]] = {}
+        for i, t in enumerate(times):
+            kept.setdefault(people[i * PERSON_DIGITS : (i + 1) * PERSON_DIGITS], []).append(t)
         rows = pd.concat(list(pdfs), ignore_index=True).sort_values(list(order), kind="stable")
-        times = rows["_event_us"].astype("int64").tolist()
         keep_mask = []
-        for t in times:
-            if any(abs(t - k) <= within for k in kept):
-                keep_mask.append(False)
-            else:
-                keep_mask.append(True)
-                kept.append(t)
-        if needed is None:
-            state.update((kept,))
-        else:
-            kept = [k for k in kept if k >= state.getCurrentWatermarkMs() * 1000 - needed]
-            if kept:
-                state.update((kept,))
-                state.setTimeoutTimestamp(max((max(kept) + needed) // 1000, state.getCurrentWatermarkMs()) + 1)
-            else:
-                state.remove()
+        for person, t in zip(rows["_person"].tolist(), rows["_event_us"].astype("int64").tolist()):
+            before = kept.setdefault(person, [])
+            keep_mask.append(not any(abs(t - k) <= within for k in before))
+            if keep_mask[-1]:
+                before.append(t)
+        oldest = None if needed is None else state.getCurrentWatermarkMs() * 1000 - needed
+        left = [(person, t) for person, of_person in kept.items() for t in of_person if oldest is None or t >= oldest]
+        if left:
+            state.update(("".join(person for person, _ in left), [t for _, t in left]))
+            if needed is not None:
+                state.setTimeoutTimestamp(max((max(t for _, t in left) + needed) // 1000, state.getCurrentWatermarkMs()) + 1)
+        elif state.exists:
+            state.remove()
         out = rows[keep_mask]
         if len(out):
             yield out[out_cols]
 
     deduped = (
-        (thinned if needed is None else thinned.withWatermark(landed_col, "1 hour"))
-        .groupBy(*keys)
+        (grouped if needed is None else grouped.withWatermark(landed_col, "1 hour"))
+        .groupBy("_group")
         .applyInPandasWithState(keep_rows, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout if needed is None else GroupStateTimeout.EventTimeTimeout)
         .withColumn("appointments", F.from_json("appointments_json", "array<struct<name:string>>"))
         .drop("appointments_json")
