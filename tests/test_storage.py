@@ -65,6 +65,17 @@ def test_notifier_failure_surfaces(spark, parsed, scratch):
         route_batch(parsed, 0, None, os.path.join(scratch, "q"), notify=refuse)
 
 
+def test_stored_alerts_read_back_as_sent(spark, tmp_path):
+    notify = alerts.table_notifier(spark, str(tmp_path))
+    # Made-up broken lines.
+    sent = [{"batch_id": 0, "n_corrupt": 2, "samples": ["", '{"a": "\\"é\n']}, {"batch_id": 7, "n_corrupt": 1, "samples": ["junk"]}]
+    for summary in sent:
+        notify(summary)
+    stored = alerts.read_alerts(spark, str(tmp_path))
+    assert stored.schema == alerts.ALERT_SCHEMA
+    assert sorted((r.asDict() for r in stored.collect()), key=lambda r: r["batch_id"]) == sent
+
+
 def test_alert_samples_are_bounded_and_ordered(spark):
     rows = [(i, 0, "x" * (i % 7) + str(i)) for i in range(100)]
     corrupt = spark.createDataFrame(rows, "line_id long, elem int, _corrupt_record string")
