@@ -185,3 +185,17 @@ def test_mapping_coverage(spark):
     parsed = parse_lines(lines, PERSON_SCHEMA, keep=["producer"], keep_record=True)
     got = {r.producer: (r.n_valid, r.n_incomplete, r.n_recoverable) for r in mapping_coverage(parsed, ["dob", "name"], ["name", "job", "city", "state", "dob"]).collect()}
     assert got == {"p": (5, 4, 2), "r": (1, 1, 0)}
+
+
+def test_larger_feeds_have_more_batches_of_four_partitions(spark, tmp_path):
+    from jsonflow.plans.person_feed import coalesce_person_batches, parse_person_lines
+
+    # Made-up lines.
+    rows = [(i, "person", f'{{"name":"P{i}"}}' if i % 5 else "junk") for i in range(100)]
+    lines = tmp_path / "feed_lines.parquet"
+    spark.createDataFrame(rows, "line_id long, feed string, value string").coalesce(1).write.parquet(str(lines))
+    size = sum(f.stat().st_size for f in lines.glob("*.parquet"))
+    batches = [coalesce_person_batches(spark, str(tmp_path), batch_bytes=size // parts + 1) for parts in (1, 3)]
+    assert [b.rdd.getNumPartitions() for b in batches] == [4, 12]
+    want = parse_person_lines(spark, str(tmp_path))
+    assert all(b.exceptAll(want).isEmpty() and want.exceptAll(b).isEmpty() for b in batches)
