@@ -94,6 +94,20 @@ def test_dedup_keeps_new_people_from_very_late_files(spark, scratch):
         assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [100, 300, 400]
 
 
+def test_dedup_keeps_one_state_for_many_people(spark, scratch, monkeypatch):
+    monkeypatch.setattr(aggregates, "PERSON_GROUPS", 2)
+    watched, out, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    # Made-up people; a name that is absent differs from an empty one.
+    people = ['{"dob":"1"}', '{"name":"","dob":"1"}'] + [f'{{"name":"P{i}","dob":"1"}}' for i in range(20)]
+    land(watched, 1, 0, people, 1)
+    land(watched, 2, 1, people, 2)
+    parsed = parse_lines(landing_stream(spark, watched, 1), PERSON_SCHEMA, keep=["line_id", "file_id", "line_no", "written_at", "landed_at"])
+    query = aggregates.dedup_within_watermark(filter_valid(parsed).drop(CORRUPT_COL), out, ckpt)
+    run_to_end(query, 600)
+    assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == list(range(100, 122))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
 def test_running_count_and_distinct_records_of_a_stream(spark, scratch):
     watched = os.path.join(scratch, "in")
     land(watched, 1, 0, ['{"name":"a"}', '{"name":"a"}', "junk"], 1)
@@ -276,3 +290,21 @@ def test_repeats_of_a_person_are_dropped_before_they_move(spark):
     rows = [(None if i % 2 else "a", "1", 2**60 + i, [{"name": "x"}]) for i in range(1000)]
     people = spark.createDataFrame(rows, "name string, dob string, file_id long, appointments array<struct<name:string>>").coalesce(1)
     assert sorted(aggregates.first_of_each(people, ["name", "dob"], ["file_id"]).select("file_id", "name").collect()) == [(2**60, "a"), (2**60 + 1, None)]
+
+
+def test_text_files_of_a_batch_are_opened_once(spark, tmp_path):
+    from jsonflow.sources.json_files import parse_text_lines, text_stream
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text('{"name":"a"}\n')
+    kept = []
+
+    def records(lines):
+        kept.append(lines.storageLevel.useDisk)
+        return parse_text_lines(lines, PERSON_SCHEMA)
+
+    lines = text_stream(spark, str(tmp_path / "in"))
+    run_to_end(ingest.sql_stream(lines, "people", "SELECT name FROM people", str(tmp_path / "sql"), str(tmp_path / "c1"), records), 600)
+    run_to_end(ingest.route_records(lines, str(tmp_path / "valid"), None, str(tmp_path / "c2"), keys=store.FILE_KEYS, prepare=records), 600)
+    assert kept == [True, True]
+    assert [r.name for r in spark.read.parquet(str(tmp_path / "sql")).collect()] == ["a"]
