@@ -26,6 +26,9 @@ RUNNING_TOTALS_SCHEMA = T.StructType(
     [T.StructField("producer", T.StringType()), T.StructField("n_rows", T.LongType()), T.StructField("n_corrupt", T.LongType())]
 )
 
+#: Partitions of a state with one row per producer.
+TOTALS_PARTITIONS = 4
+
 
 def running_totals_by_producer(parsed: DataFrame, changelog_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parsed and corrupt rows per producer, the whole table re-emitted after each micro-batch.
@@ -37,7 +40,7 @@ def running_totals_by_producer(parsed: DataFrame, changelog_path: str, checkpoin
         F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.count(F.col(CORRUPT_COL)).cast("bigint").alias("n_corrupt")
     )
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda b, i: write_changelog(b, i, changelog_path))
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, state_partitions=TOTALS_PARTITIONS)
 
 
 WINDOW_COUNTS_SCHEMA = T.StructType(

@@ -14,7 +14,7 @@ from jsonflow.operators.routing import filter_valid
 from jsonflow.sinks import store
 from jsonflow.sources.landing import landing_stream
 from jsonflow.streaming import aggregates, ingest
-from jsonflow.streaming.runner import read_changelog, run_to_end
+from jsonflow.streaming.runner import latest_batch, read_changelog, run_to_end
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 3, 1, tzinfo=UTC)
@@ -308,3 +308,16 @@ def test_text_files_of_a_batch_are_opened_once(spark, tmp_path):
     run_to_end(ingest.route_records(lines, str(tmp_path / "valid"), None, str(tmp_path / "c2"), keys=store.FILE_KEYS, prepare=records), 600)
     assert kept == [True, True]
     assert [r.name for r in spark.read.parquet(str(tmp_path / "sql")).collect()] == ["a"]
+
+
+def test_totals_keep_a_small_state_in_few_partitions(spark, scratch):
+    watched, out, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for file_id in (1, 2):  # the second run resumes from the first one's checkpoint
+        land(watched, file_id, 0, ['{"name":"a"}', "junk"], file_id)
+        parsed = parse_lines(landing_stream(spark, watched), PERSON_SCHEMA, keep=["producer"])
+        run_to_end(aggregates.running_totals_by_producer(parsed, out, ckpt), 600)
+    totals = latest_batch(read_changelog(spark, out, aggregates.RUNNING_TOTALS_SCHEMA)).collect()
+    assert [(r.producer, r.n_rows, r.n_corrupt) for r in totals] == [("p", 4, 2)]
+    assert len([name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]) == aggregates.TOTALS_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
